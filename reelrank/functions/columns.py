@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 WHITESPACE_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
 _EDGE_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def trim_ws(c: Column) -> Column:
@@ -20,7 +21,7 @@ def trim_ws(c: Column) -> Column:
 
 def split_genres(text: Column) -> Column:
     """Split pipe-joined genre text on every '|' with no trimming; null or '' gives []."""
-    return F.when(text.isNull() | (text == ""), EMPTY_STRINGS).otherwise(F.split(text, r"\|", -1))
+    return F.when(text.isNull() | (text == ""), empty_strings()).otherwise(F.split(text, r"\|", -1))
 
 
 def trimmed_genres(text: Column) -> Column:

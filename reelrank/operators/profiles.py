@@ -15,13 +15,14 @@ from ..functions.topk import attach_list, global_top_k, top_k
 from ..sources.catalog import catalog_lookup
 from ..sources.ratings import clean_ratings
 
-HISTORY_ORDER = [F.col("rating").desc(), F.col("item_id").asc()]
+def history_order():
+    return [F.col("rating").desc(), F.col("item_id").asc()]
 
 
 def ranked_history(ratings: DataFrame, n: int) -> DataFrame:
     """First ``n`` history rows per user with ``history_rank`` 1..n."""
     r = clean_ratings(ratings).select("user_id", "item_id", "rating")
-    return top_k(r, ["user_id"], HISTORY_ORDER, n, "history_rank")
+    return top_k(r, ["user_id"], history_order(), n, "history_rank")
 
 
 def user_history(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
@@ -75,12 +76,13 @@ def item_means(ratings: DataFrame) -> DataFrame:
     return clean_ratings(ratings).groupBy("item_id").agg(F.avg("rating").alias("mean_rating"))
 
 
-MEAN_ORDER = [round9(F.col("mean_rating")).desc(), F.col("item_id").asc()]
+def mean_order():
+    return [round9(F.col("mean_rating")).desc(), F.col("item_id").asc()]
 
 
 def top_rated_items(ratings: DataFrame, movies: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` rated items with the highest unrounded mean rating, no minimum count."""
-    top = global_top_k(item_means(ratings), MEAN_ORDER, k, "rank")
+    top = global_top_k(item_means(ratings), mean_order(), k, "rank")
     return top.join(catalog_lookup(movies), "item_id", "left").select(
         F.col("rank").cast("int"), "item_id", "mean_rating", "title", "genres"
     )
@@ -106,14 +108,14 @@ def genre_candidates(
     per_genre = cat.select(
         "item_id", "mean_rating", F.explode(F.array_distinct(split_genres(F.col("genres_text")))).alias("genre")
     )
-    best_per_genre = top_k(per_genre, ["genre"], MEAN_ORDER, k + history_n, "grank").drop("grank")
+    best_per_genre = top_k(per_genre, ["genre"], mean_order(), k + history_n, "grank").drop("grank")
     tg = top_genres(ratings, movies, history_n).join(targets, "user_id", "left_semi").select("user_id", "genre")
     cands = tg.join(best_per_genre, "genre").select("user_id", "item_id", "mean_rating").dropDuplicates(
         ["user_id", "item_id"]
     )
     seen = ranked_history(ratings, history_n).select("user_id", "item_id")
     cands = cands.join(seen, ["user_id", "item_id"], "left_anti")
-    warm = top_k(cands, ["user_id"], MEAN_ORDER, k, "rank")
+    warm = top_k(cands, ["user_id"], mean_order(), k, "rank")
     warm = warm.join(catalog_lookup(movies), "item_id", "left").select(
         "user_id", F.col("rank").cast("int"), "item_id", "mean_rating", "title", "genres"
     )

@@ -57,3 +57,26 @@ def ensure_local_dir(path: str) -> str:
     p = local_path(path)
     os.makedirs(p, exist_ok=True)
     return p
+
+
+def new_session(app_name: str = "reelrank", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for.
+
+    UTC session time, adaptive execution with skew-join splitting and
+    partition coalescing, and no web UI.  On a cluster leave ``master`` unset
+    and size ``shuffle_partitions`` to the data (a few hundred MB per task).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (
+        builder.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+    )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
