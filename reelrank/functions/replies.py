@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _INT_TEXT = re.compile(r"[+-]?[0-9]+")
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
@@ -88,7 +89,7 @@ def picks_from_reply(text: str | None) -> list[dict]:
     return out
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _phrases_json(texts: pd.Series) -> pd.Series:
     def one(t):
         p = phrases_from_reply(t)
@@ -97,7 +98,7 @@ def _phrases_json(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _picks_json(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: json.dumps(picks_from_reply(t), ensure_ascii=False))
 

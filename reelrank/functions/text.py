@@ -1,5 +1,9 @@
 """Tokenising for the tf-idf index: lower-case, word runs of 2+ characters,
-stop words removed, then unigrams plus adjacent bigrams."""
+stop words removed, then unigrams plus adjacent bigrams.
+
+A token is a maximal run of two or more Unicode letters, decimal digits or
+underscores, written as an explicit class so every engine reads it the same.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"(?U)\b\w\w+\b"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
 
 
 @lru_cache(maxsize=None)
