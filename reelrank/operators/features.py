@@ -238,8 +238,9 @@ CROSS_COLUMNS = [
 ]
 
 
-def _pair_frame(pairs: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
-    """Pairs joined to the user table, item table and known users' rated pairs."""
+def _pair_frame(pairs: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame, as_of: datetime,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs joined to the user table, item table and known users' rated pairs; ``keep`` columns ride along."""
     ut = user_table(users, ratings, movies, as_of).select(
         "user_id", "preferred_genres", "total_views", F.col("features").alias("_uf"), F.lit(True).alias("_uk")
     )
@@ -252,7 +253,7 @@ def _pair_frame(pairs: DataFrame, users: DataFrame, ratings: DataFrame, movies:
         .withColumn("_seen", F.lit(1.0))
     )
     return (
-        pairs.select("user_id", "item_id")
+        pairs.select("user_id", "item_id", *keep)
         .join(ut, "user_id", "left")
         .join(it, "item_id", "left")
         .join(seen, ["user_id", "item_id"], "left")
@@ -285,18 +286,19 @@ def cross_features(pairs: DataFrame, users: DataFrame, ratings: DataFrame, movie
 
 
 def ranking_features(
-    pairs: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame, as_of: datetime = DEFAULT_AS_OF
+    pairs: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame, as_of: datetime = DEFAULT_AS_OF,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The ranker's 20 inputs per pair: user profile, item profile, then the cross features."""
-    f = _pair_frame(pairs, users, ratings, movies, as_of)
-    c = f.select("user_id", "item_id", "_uf", "_if", *_cross_columns(f))
+    f = _pair_frame(pairs, users, ratings, movies, as_of, keep)
+    c = f.select("user_id", "item_id", *keep, "_uf", "_if", *_cross_columns(f))
     uf = F.coalesce(F.col("_uf"), F.array(*[F.lit(v) for v in UNKNOWN_USER_VECTOR]))
     itf = F.coalesce(F.col("_if"), unknown_item_vector(as_of))
     cross = F.array(
         (F.col("genre_overlap") / 10).cast("double"),
         *[F.col(n).cast("double") for n in CROSS_COLUMNS[1:]],
     )
-    return c.select("user_id", "item_id", F.concat(uf, itf, cross).alias("features"))
+    return c.select("user_id", "item_id", *keep, F.concat(uf, itf, cross).alias("features"))
 
 
 def wide_features(pairs: DataFrame, ratings: DataFrame, seed: int = 42, side_buckets: int = 50) -> DataFrame:
