@@ -310,15 +310,20 @@ def wide_features(pairs: DataFrame, ratings: DataFrame, seed: int = 42, side_buc
     inter = F.coalesce(F.col("_seen"), F.lit(0.0))
     pop = F.least(F.coalesce(F.col("_n"), F.lit(0)) / 100000, F.lit(1.0))
     bu = md5_bucket(F.col("user_id"), side_buckets, seed)
-    bi = md5_bucket(F.col("item_id"), side_buckets, seed) + side_buckets
-    f = f.select("user_id", "item_id", inter.alias("_i"), pop.alias("_p"), bu.alias("_bu"), bi.alias("_bi"))
+    bi = md5_bucket(F.col("item_id"), side_buckets, seed)
+
+    def one_hot(bucket: Column) -> Column:
+        # built from repeats, so the bucket hash is evaluated once per row, not once per slot
+        return F.concat(
+            F.array_repeat(F.lit(0.0), bucket.cast("int")),
+            F.array(F.lit(1.0)),
+            F.array_repeat(F.lit(0.0), (F.lit(side_buckets - 1) - bucket).cast("int")),
+        )
+
+    f = f.select("user_id", "item_id", inter.alias("_i"), pop.alias("_p"), one_hot(bu).alias("_u"), one_hot(bi).alias("_v"))
     slots = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * side_buckets - 1)),
-        lambda i: F.when(i == 26, F.col("_p"))
-        .when(i == 25, F.col("_i"))
-        .when(i == F.col("_bi"), F.lit(1.0))
-        .when(i == F.col("_bu"), F.lit(1.0))
-        .otherwise(F.lit(0.0)),
+        F.concat("_u", "_v"),
+        lambda x, i: F.when(i == 26, F.col("_p")).when(i == 25, F.col("_i")).otherwise(x),
     )
     return f.select("user_id", "item_id", slots.alias("slots"))
 
