@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import experiments as X
 from ..operators import trajectories as G
+from ..session import job_dir
 from ..sources.tables import read_table
 
 
@@ -13,14 +14,20 @@ def _runs_goals(spark: SparkSession, root: str):
     return read_table(spark, root, "experiment_runs"), read_table(spark, root, "goals")
 
 
+def _quarantine(spark: SparkSession, scored: X.ScoredRuns, name: str) -> DataFrame:
+    """Write the runs of unknown goals aside and return the scored runs."""
+    scored.quarantined.write.mode("errorifexists").parquet(f"{job_dir(spark, name)}/quarantine")
+    return scored.scored
+
+
 def experiment_reward(spark: SparkSession, root: str) -> DataFrame:
-    """Total reward and constraint violations of every run of a known goal."""
-    return X.experiment_reward(*_runs_goals(spark, root)).scored
+    """Total reward and constraint violations of every run of a known goal; unknown goals quarantined."""
+    return _quarantine(spark, X.experiment_reward(*_runs_goals(spark, root)), "experiment-reward")
 
 
 def rollout_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Rollout stage and canary ratio of every run of a known goal."""
-    return X.rollout_gate(*_runs_goals(spark, root)).scored
+    """Rollout stage and canary ratio of every run of a known goal; unknown goals quarantined."""
+    return _quarantine(spark, X.rollout_gate(*_runs_goals(spark, root)), "rollout-gate")
 
 
 def best_experiment(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ..operators import hybrid as H
 from ..operators.requests import validate_requests
 from ..operators.search import TfidfIndex, tfidf_index as _tfidf_index, tfidf_search as _tfidf_search
 from ..operators.requests import valid_requests
+from ..session import job_dir
 from ..sources.tables import read_table
 
 
@@ -88,5 +89,13 @@ def run_hybrid(spark: SparkSession, root: str) -> HybridRun:
 
 
 def recommend_hybrid(spark: SparkSession, root: str) -> DataFrame:
-    """Final picks per valid request: the model's picks or the head of the merged list."""
-    return run_hybrid(spark, root).picks
+    """Final picks per valid request: the model's picks or the head of the merged list.
+
+    Writes the picks (one row per pick) and the rejected
+    requests with their reason, and returns the written picks.
+    """
+    run = run_hybrid(spark, root)
+    base = job_dir(spark, "hybrid")
+    run.rejected.write.mode("errorifexists").parquet(f"{base}/rejected_requests")
+    run.picks.write.mode("errorifexists").parquet(f"{base}/picks")
+    return spark.read.parquet(f"{base}/picks")

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ..operators import requests as R
+from ..session import job_dir
 from ..sources.tables import read_table
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every request with its trimmed query and the reason it is rejected, if any."""
-    return R.validate_requests(read_table(spark, root, "requests"))
+    """Every request with its trimmed query and the reason it is rejected; rejected rows are also
+    written to a quarantine table."""
+    checked = R.validate_requests(read_table(spark, root, "requests"))
+    checked.where(F.col("error").isNotNull()).write.mode("errorifexists").parquet(
+        f"{job_dir(spark, 'requests')}/quarantine"
+    )
+    return checked
 
 
 def cold_start_users(spark: SparkSession, root: str) -> DataFrame:
