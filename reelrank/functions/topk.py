@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -24,16 +25,21 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def attach_list(keys: DataFrame, fixed: DataFrame) -> DataFrame:
-    """Give every row of ``keys`` the same short list ``fixed`` (at most k rows).
+def attach_list(keys: DataFrame, fixed: DataFrame, max_rows: int) -> DataFrame:
+    """Give every row of ``keys`` the same short list ``fixed`` of at most ``max_rows`` rows.
 
-    The list is folded into one array row and joined on a constant key with a
-    broadcast hint, so the big side is never shuffled and no cartesian product
-    is planned.  Only use it for lists whose length is bounded by a parameter.
+    The list is bounded by a parameter (a top-k), so it is collected once and
+    attached as a literal array: the big side is never shuffled and no join,
+    let alone a cartesian product, is planned.
     """
-    cols = fixed.columns
-    packed = fixed.agg(F.collect_list(F.struct(*cols)).alias("_fixed")).withColumn("_one", F.lit(1))
-    out = keys.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one", "inner")
-    return out.select(*[c for c in keys.columns], F.explode("_fixed").alias("_f")).select(
+    rows = fixed.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"attach_list expects at most {max_rows} rows")
+    fields = fixed.schema.fields
+    cols = [f.name for f in fields]
+    element = F.array(
+        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
+    ) if rows else F.array().cast(ArrayType(StructType(fields)))
+    return keys.select(*keys.columns, F.explode(element).alias("_f")).select(
         *keys.columns, *[F.col(f"_f.{c}").alias(c) for c in cols]
     )

@@ -329,33 +329,36 @@ def wide_features(pairs: DataFrame, ratings: DataFrame, seed: int = 42, side_buc
 
 
 def dataset_statistics(ratings: DataFrame, movies: DataFrame, genres: list[str] = MOVIELENS_GENRES) -> DataFrame:
-    """One-row summary of the rating data set with the catalog share of each genre."""
+    """One-row summary of the rating data set with the catalog share of each genre.
+
+    The catalog side is one small aggregate whose single row is read back and
+    folded in as literals, so the two summaries meet without a join.
+    """
     cr = clean_ratings(ratings)
+    shares = [F.avg(F.when(F.col("genres").contains(g), F.lit(1.0)).otherwise(F.lit(0.0))).alias(f"_g{i}")
+              for i, g in enumerate(genres)]
+    m = movies.agg(F.countDistinct("item_id").alias("n_items"), *shares).first()
+    n_items = int(m["n_items"])
     r = cr.agg(
         F.countDistinct("user_id").alias("n_users"),
         F.count(F.lit(1)).alias("n_ratings"),
         F.avg("rating").alias("_mean"),
         F.countDistinct("item_id").alias("_rated_items"),
-    ).withColumn("_one", F.lit(1))
-    shares = [F.avg(F.when(F.col("genres").contains(g), F.lit(1.0)).otherwise(F.lit(0.0))).alias(f"_g{i}")
-              for i, g in enumerate(genres)]
-    m = movies.agg(F.countDistinct("item_id").alias("n_items"), F.count(F.lit(1)).alias("_rows"), *shares)
-    m = m.withColumn("_one", F.lit(1))
-    j = r.join(F.broadcast(m), "_one")
+    )
 
     def ratio(a, b):
         return F.when(b > 0, a / b).otherwise(F.lit(0.0)).cast("double")
 
     gmap = F.create_map(
-        *[x for i, g in enumerate(genres) for x in (F.lit(g), F.coalesce(F.col(f"_g{i}"), F.lit(0.0)))]
+        *[x for i, g in enumerate(genres) for x in (F.lit(g), F.lit(float(m[f"_g{i}"] or 0.0)))]
     )
-    return j.select(
+    return r.select(
         "n_users",
-        "n_items",
+        F.lit(n_items).cast("bigint").alias("n_items"),
         "n_ratings",
         F.coalesce(F.col("_mean"), F.lit(0.0)).alias("mean_rating"),
         ratio(F.col("n_ratings"), F.col("n_users")).alias("ratings_per_user"),
         ratio(F.col("n_ratings"), F.col("_rated_items")).alias("ratings_per_item"),
-        (F.col("n_ratings") / F.greatest(F.lit(1), F.col("n_users") * F.col("n_items"))).cast("double").alias("density"),
+        (F.col("n_ratings") / F.greatest(F.lit(1), F.col("n_users") * F.lit(n_items))).cast("double").alias("density"),
         gmap.alias("genre_share"),
     )

@@ -121,7 +121,7 @@ def genre_candidates(
     )
     raters = clean_ratings(ratings).select("user_id").distinct()
     cold = targets.join(raters, "user_id", "left_anti")
-    fallback = attach_list(cold, top_rated_items(ratings, movies, k)).select(
+    fallback = attach_list(cold, top_rated_items(ratings, movies, k), k).select(
         "user_id", "rank", "item_id", "mean_rating", "title", "genres"
     )
     return warm.unionByName(fallback)

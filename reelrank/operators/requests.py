@@ -53,7 +53,7 @@ def popular_fallback(
     """Cold requests get the same ``k`` most-rated items, score 0.5."""
     cold = cold_start_users(requests, users, ratings).where("is_cold_start").select("request_id", "user_id")
     top = most_rated_items(movies, ratings, k).select(F.col("rank").cast("int").alias("rank"), "item_id")
-    return attach_list(cold, top).select(
+    return attach_list(cold, top, k).select(
         "request_id", "user_id", "rank", "item_id", F.lit(0.5).alias("score"), F.lit(True).alias("is_cold_start")
     )
 

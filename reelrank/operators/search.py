@@ -43,13 +43,10 @@ def tfidf_index(movies: DataFrame, max_features: int = 5000, stop_words=None) ->
     """Vocabulary of the ``max_features`` most frequent terms and L2-normalised tf-idf postings."""
     docs = catalog_documents(movies)
     tf = term_counts(docs, "doc_id", stop_words)
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
+    n_docs = docs.count()
     totals = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     vocab = global_top_k(totals, [F.col("total").desc(), F.col("term").asc()], max_features, "_r")
-    vocab = vocab.withColumn("_one", F.lit(1)).join(F.broadcast(n_docs.withColumn("_one", F.lit(1))), "_one")
-    vocab = vocab.select(
-        "term", (F.log((1 + F.col("n_docs")) / (1 + F.col("df"))) + 1).alias("idf")
-    )
+    vocab = vocab.select("term", (F.log(F.lit(1.0 + n_docs) / (1 + F.col("df"))) + 1).alias("idf"))
     raw = tf.join(F.broadcast(vocab), "term").select(
         F.col("doc_id").alias("item_id"), "term", "idf", (F.col("tf") * F.col("idf")).alias("w")
     )

@@ -221,35 +221,84 @@ def knn_exact(store: DataFrame, k: int = 100, **kw) -> DataFrame:
 # ------------------------------------------------------------------ IVF
 
 
-def _nearest_cell(vec: Column, centroids: list[list[float]]) -> Column:
-    """Index of the centroid with the highest inner product (first one on ties)."""
-    cents = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
-    scores = F.transform(cents, lambda c: dot(vec, c))
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+LOCAL_KMEANS_MAX_VECTORS = 200_000  # below this the training vectors (<= 51 MB at 32 dims) fit one process
 
 
-def learn_centroids(index: DataFrame, nlist: int = 100, seed: int = 42, max_iter: int = 20) -> list[list[float]]:
-    """k-means centroids over the index vectors; ``nlist`` is capped by the number of vectors."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+def nearest_cells(df: DataFrame, centroids: list[list[float]], vec_col: str = "vec") -> DataFrame:
+    """Add ``cell`` (highest inner product with a centroid, lower cell on ties) and its ``centroid``.
+
+    The centroids (at most ``nlist`` rows) ship with the function; each Arrow
+    batch is one matrix product.
+    """
+    from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+
+    cents = np.asarray(centroids, dtype=float)
+    dim = cents.shape[1]
+    schema = StructType(list(df.schema.fields) + [StructField("cell", IntegerType()), StructField("centroid", ArrayType(DoubleType()))])
 
+    def run(batches):
+        for pdf in batches:
+            scores = _matrix(pdf[vec_col], dim) @ cents.T
+            cell = np.argmax(scores, axis=1) if len(pdf) else np.zeros(0, dtype=int)
+            pdf = pdf.copy()
+            pdf["cell"] = cell.astype("int32")
+            pdf["centroid"] = [cents[c] for c in cell]
+            yield pdf
+
+    return df.mapInPandas(run, schema)
+
+
+def _local_kmeans(x: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    """Lloyd's k-means with k-means++ seeding; deterministic for a given seed and row order."""
+    rng = np.random.default_rng(seed)
+    n = x.shape[0]
+    cents = [x[rng.integers(n)]]
+    d2 = ((x - cents[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = int(rng.choice(n, p=d2 / total)) if total > 0 else int(rng.integers(n))
+        cents.append(x[idx])
+        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
+    c = np.array(cents)
+    for _ in range(max_iter):
+        dist = (x * x).sum(1)[:, None] - 2 * x @ c.T + (c * c).sum(1)[None, :]
+        assign = np.argmin(dist, axis=1)
+        new = c.copy()
+        for j in range(k):
+            members = x[assign == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.allclose(new, c):
+            break
+        c = new
+    return c
+
+
+def learn_centroids(index: DataFrame, nlist: int = 100, seed: int = 42, max_iter: int = 20,
+                    local_max: int = LOCAL_KMEANS_MAX_VECTORS) -> list[list[float]]:
+    """k-means centroids over the index vectors; ``nlist`` is capped by the number of vectors.
+
+    An index of at most ``local_max`` vectors (counted first) is clustered in one
+    process; a larger one with MLlib's distributed k-means.
+    """
     n = index.count()
-    k = max(1, min(nlist, n))
     if n == 0:
         return []
+    k = max(1, min(nlist, n))
+    if n <= local_max:
+        pdf = index.select("item_id", "vec").toPandas().sort_values("item_id")
+        return _local_kmeans(_matrix(pdf["vec"], len(pdf["vec"].iloc[0])), k, seed, max_iter).tolist()
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
     data = index.select(array_to_vector("vec").alias("features"))
-    if k == 1:
-        mean = index.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg(F.avg("x").alias("m")).orderBy("j")
-        return [[r.m for r in mean.collect()]]
     model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(data)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
 def assign_cells(index: DataFrame, centroids: list[list[float]]) -> DataFrame:
     """(item_id, cell, centroid, vec): every index vector in its nearest cell."""
-    cents = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
-    with_cell = index.withColumn("cell", _nearest_cell(F.col("vec"), centroids))
-    return with_cell.select("item_id", "cell", F.element_at(cents, F.col("cell") + 1).alias("centroid"), "vec")
+    return nearest_cells(index.select("item_id", "vec"), centroids).select("item_id", "cell", "centroid", "vec")
 
 
 def build_ivf_index(index: DataFrame, nlist: int = 100, seed: int = 42) -> tuple[DataFrame, list[list[float]]]:
@@ -259,7 +308,7 @@ def build_ivf_index(index: DataFrame, nlist: int = 100, seed: int = 42) -> tuple
 
 def knn_ivf(queries: DataFrame, ivf: DataFrame, centroids: list[list[float]], k: int = 100) -> DataFrame:
     """Probe only each query's nearest cell; fewer than ``k`` rows when the cell is small."""
-    q = queries.withColumn("cell", _nearest_cell(F.col("vec"), centroids))
+    q = nearest_cells(queries.select("qid", "vec"), centroids).drop("centroid")
     return knn_search(q, ivf.select("item_id", "vec", "cell"), k, by_cell=True)
 
 

@@ -93,7 +93,7 @@ def recommend_vector(spark: SparkSession, root: str, recall_k: int = 100, k: int
     top = most_rated_items(movies, ratings, k).join(
         movies.select("item_id", "title", split_genres(F.col("genres")).alias("genres")), "item_id", "left"
     ).select(F.col("rank").cast("int"), "item_id", "title", "genres")
-    cold = attach_list(fallback.select("request_id", "user_id", "is_cold_start"), top).select(
+    cold = attach_list(fallback.select("request_id", "user_id", "is_cold_start"), top, k).select(
         "request_id", "user_id", "rank", "item_id", "title",
         F.coalesce(F.col("genres"), F.array().cast("array<string>")).alias("genres"),
         F.lit(0.5).alias("recall_score"), F.lit(0.5).alias("ctr_score"), F.lit(POPULAR_REASON).alias("reason"),

@@ -95,7 +95,8 @@ def build_ivf_index(spark: SparkSession, root: str) -> DataFrame:
     index = V.build_vector_index(embedding_store(spark, root))
     ivf, _ = V.build_ivf_index(index, nlist=100)
     path = f"{job_dir(spark, 'vector-index')}/ivf"
-    ivf.write.mode("errorifexists").partitionBy("cell").parquet(path)
+    # rebalance on cell: few files per cell, while adaptive execution still splits a hot cell
+    ivf.hint("rebalance", "cell").write.mode("errorifexists").partitionBy("cell").parquet(path)
     return spark.read.parquet(path).select("item_id", F.col("cell").cast("int"), "centroid")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import vectors as V
@@ -52,11 +53,13 @@ def test_ivf_with_one_cell_equals_exact(spark):
     assert a == b
 
 
-def test_ivf_laws(spark):
+@pytest.mark.parametrize("local_max", [200_000, 0])
+def test_ivf_laws(spark, local_max):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     store = jobs.embedding_store(spark, root)
     index = V.build_vector_index(store)
-    ivf, cents = V.build_ivf_index(index, nlist=100)
+    cents = V.learn_centroids(index, nlist=10, local_max=local_max)
+    ivf = V.assign_cells(index, cents)
     rows = ivf.collect()
     assert len(rows) == index.count() == len({r.item_id for r in rows})
     c = np.array(cents)
@@ -65,6 +68,11 @@ def test_ivf_laws(spark):
         scores = c @ vecs[r.item_id]
         assert r.cell == int(np.argmax(scores))
         assert np.allclose(r.centroid, c[r.cell])
+    # learned cells beat a random assignment to the same centroids
+    rng = np.random.default_rng(0)
+    learned = np.mean([c[r.cell] @ vecs[r.item_id] for r in rows])
+    rand = np.mean([c[rng.integers(len(c))] @ vecs[r.item_id] for r in rows])
+    assert learned >= rand
 
 
 def test_export_import_round_trip(spark):
