@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import round9
+from ..functions.scans import best_before
 
 # reward weights of the primary gain, guardrail overflow, cost and risk
 PRIMARY_WEIGHT = 1.0
@@ -149,13 +150,14 @@ def plan_next_action(runs: DataFrame, goals: DataFrame) -> DataFrame:
 
     bootstrap (no earlier run), repair (it violated a constraint), expand (it
     reached shadow or canary) or search_nearby (rejected without violations).
+    The running best is a range-partitioned scan, so a goal holding most of
+    the runs is still spread over many tasks.
     """
     gated = _with_stage(score_runs(runs, goals).scored)
-    order = Window.partitionBy("goal_id").orderBy("iteration", "started_at", "run_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = F.max_by(F.struct("run_id", F.size("violations").alias("nv"), "stage"), _rank_key()).over(order)
-    f = gated.select("run_id", "goal_id", prior.alias("p"))
+    f = best_before(
+        gated, "goal_id", ["iteration", "started_at", "run_id"], _rank_key(),
+        F.struct("run_id", F.size("violations").alias("nv"), "stage"), "p",
+    ).select("run_id", "goal_id", "p")
     action = (
         F.when(F.col("p").isNull(), F.lit("bootstrap"))
         .when(F.col("p.nv") > 0, F.lit("repair"))

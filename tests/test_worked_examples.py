@@ -102,3 +102,28 @@ def test_reward_and_gate(spark):
     assert gate == {1: ("canary", 0.1), 2: ("reject", 0.0), 3: ("canary", 0.1)}
     plan = {r.run_id: (r.action, r.best_prior_run_id) for r in experiments.plan_next_action(runs, goals).collect()}
     assert plan[1] == ("bootstrap", None) and plan[2] == ("expand", 1)
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_best_before_matches_plain_scan(spark, ranges):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from reelrank.functions.scans import best_before
+
+    rnd = random.Random(7)
+    # one hot group with most rows, a few small ones, tied scores
+    rows = [(0 if i % 5 else rnd.randint(1, 4), i, float(rnd.randint(0, 20))) for i in range(400)]
+    df = spark.createDataFrame(rows, "g long, pos long, score double")
+    key = F.struct(F.col("score"), (-F.col("pos")).alias("p"))
+    out = best_before(df, "g", ["pos"], key, F.col("pos"), "best", ranges=ranges)
+    got = {(r.g, r.pos): r.best for r in out.collect()}
+    want = {}
+    best = {}
+    for g, pos, score in sorted(rows, key=lambda r: (r[0], r[1])):
+        want[(g, pos)] = best.get(g, (None, None))[1]
+        cand = ((score, -pos), pos)
+        if g not in best or cand[0] > best[g][0]:
+            best[g] = cand
+    assert got == want
