@@ -350,3 +350,14 @@ def split_at(updates: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame
     before = F.unix_micros("updated_at") < F.lit(micros)
     return updates.where(before), updates.where(~before)
 
+
+
+def ivf_recall(exact: DataFrame, approximate: DataFrame) -> DataFrame:
+    """Per query: how many of its exact neighbours the approximate search also returned.
+
+    Both inputs are (user_id, rank, item_id, score) neighbour lists of the same k.
+    """
+    found = approximate.select("user_id", "item_id", F.lit(1).alias("_hit"))
+    j = exact.select("user_id", "item_id").join(found, ["user_id", "item_id"], "left")
+    agg = j.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_exact"), F.count("_hit").alias("n_found"))
+    return agg.select("user_id", "n_exact", "n_found", (F.col("n_found") / F.col("n_exact")).alias("recall"))

@@ -50,3 +50,10 @@ def stream_embedding_updates(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid vector per user and item after consuming all embedding pushes as a stream."""
     base = job_dir(spark, "embedding-stream")
     return S.run_embedding_stream(stream_table(spark, root, "vector_updates"), base, f"{base}/_checkpoint").store
+
+
+def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Lateness of clean events per type: percentiles, maximum and share over an hour late."""
+    from ..sources.tables import read_table
+
+    return E.arrival_lag(read_table(spark, root, "feed_events"))

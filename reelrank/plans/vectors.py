@@ -131,3 +131,14 @@ def pair_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Stored-vector similarities of every clicked pair."""
     clicked = event_pairs(read_table(spark, root, "feed_events"), "click")
     return V.pair_similarity(clicked, embedding_store(spark, root))
+
+
+def ivf_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each user's exact hundred nearest items that the one-cell IVF probe also returns."""
+    store = embedding_store(spark, root)
+    exact = V.knn_exact(store, k=100)
+    ivf, centroids = V.build_ivf_index(V.build_vector_index(store), nlist=100)
+    approx = V.knn_ivf(_user_queries(store), ivf, centroids, k=100).select(
+        F.col("qid").alias("user_id"), "rank", "item_id", "score"
+    )
+    return V.ivf_recall(exact, approx)

@@ -158,3 +158,30 @@ def rating_counts(users: DataFrame) -> DataFrame:
 def item_ctr(items: DataFrame) -> DataFrame:
     ctr = F.when(F.col("views") > 0, F.col("clicks") / F.col("views")).otherwise(F.lit(NO_VIEW_CTR))
     return items.select("item_id", "views", "clicks", ctr.cast("double").alias("ctr"))
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def arrival_lag(raw: DataFrame, late_after_s: int = LATE_AFTER_SECONDS, accuracy: int = 10000) -> DataFrame:
+    """Per clean event type: how long events took from event time to ingestion.
+
+    Percentiles of ingested_at - event_ts in seconds from a mergeable quantile
+    sketch (rank error about 1/``accuracy``, bounded memory however many events a
+    type has), the share that arrived more than ``late_after_s`` late and the
+    largest lag; replays count once.
+    """
+    kind, reason = _reason()
+    rows = raw.withColumn("_kind", kind).withColumn("_reason", reason).where(F.col("_reason").isNull())
+    rows = rows.dropDuplicates(["event_id"]).select(
+        F.col("_kind").alias("event_type"),
+        ((F.unix_micros("ingested_at") - F.unix_micros("event_ts")) / 1e6).alias("lag_s"),
+    )
+    return rows.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.percentile_approx("lag_s", 0.5, accuracy).alias("p50_lag_s"),
+        F.percentile_approx("lag_s", 0.9, accuracy).alias("p90_lag_s"),
+        F.percentile_approx("lag_s", 0.99, accuracy).alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.avg((F.col("lag_s") > late_after_s).cast("double")).alias("late_share"),
+    )

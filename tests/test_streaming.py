@@ -79,3 +79,30 @@ def test_embedding_stream_in_batches_equals_store(spark, work):
                                  os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert_same_rows(run.store, duckdb_rows(reference_sql("stream_embedding_updates"), root))
     assert run.index.count() == run.store.where("entity = 'item'").count()
+
+
+def test_event_arrival_lag_against_exact_quantiles(spark):
+    from reelrank.plans import streams
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sql = """
+    WITH t AS (SELECT *, lower(trim(event_type)) AS kind FROM feed_events),
+    ev AS (SELECT kind, (epoch_us(ingested_at) - epoch_us(event_ts)) / 1e6 AS lag_s FROM t
+      WHERE kind IN ('impression', 'click', 'rating') AND user_id IS NOT NULL AND user_id <> 0
+        AND item_id IS NOT NULL AND item_id <> 0 AND NOT (kind = 'rating' AND rating IS NULL)
+      QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+    SELECT kind, count(*) AS n, list(lag_s ORDER BY lag_s) AS lags, max(lag_s) AS mx,
+      avg(CASE WHEN lag_s > 3600 THEN 1.0 ELSE 0.0 END) AS late FROM ev GROUP BY kind
+    """
+    want = {r.kind: r for r in duckdb_rows(sql, root).itertuples(index=False)}
+    got = {r.event_type: r for r in streams.event_arrival_lag(spark, root).collect()}
+    assert set(got) == set(want)
+    for kind, g in got.items():
+        w = want[kind]
+        assert g.n_events == w.n and g.max_lag_s == pytest.approx(w.mx) and g.late_share == pytest.approx(w.late)
+        lags = list(w.lags)
+        for q, v in ((0.5, g.p50_lag_s), (0.9, g.p90_lag_s), (0.99, g.p99_lag_s)):
+            # the sketch returns a value whose rank is within 1/accuracy of the requested one
+            lo = lags[max(0, int(q * len(lags)) - 2 - len(lags) // 10000)]
+            hi = lags[min(len(lags) - 1, int(q * len(lags)) + 2 + len(lags) // 10000)]
+            assert lo <= v <= hi

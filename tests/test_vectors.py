@@ -90,3 +90,11 @@ def test_upsert_reports_invalid_pushes(spark):
     raw = spark.read.parquet(f"{root}/vector_updates.parquet")
     bad = raw.where(F.col("embedding").isNull() | (F.size("embedding") != 32)).count()
     assert run.invalid == bad and run.pushes == raw.count()
+
+
+def test_ivf_recall_is_a_share(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = jobs.ivf_recall(spark, root).collect()
+    users = jobs.knn_exact(spark, root).select("user_id").distinct().count()
+    assert len(rows) == users
+    assert all(0 <= r.recall <= 1 and r.n_found <= r.n_exact for r in rows)
