@@ -51,8 +51,10 @@ class FeatureSink:
         batch = batch.persist()
         try:
             n_events = batch.count()
-            self.users.publish(E.merge_users(self.users.before(batch_id), E.user_deltas(batch, self.n), self.n), batch_id)
-            self.items.publish(E.merge_items(self.items.before(batch_id), E.item_deltas(batch)), batch_id)
+            if n_events:
+                # a batch that only moved the watermark leaves the tables as they are
+                self.users.publish(E.merge_users(self.users.before(batch_id), E.user_deltas(batch, self.n), self.n), batch_id)
+                self.items.publish(E.merge_items(self.items.before(batch_id), E.item_deltas(batch)), batch_id)
             for handler in self.extra_handlers:
                 handler(batch, batch_id)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
