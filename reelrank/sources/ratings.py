@@ -176,7 +176,8 @@ RATING_REQUIRED = ("user_id", "item_id", "rating", "ts")
 def prepare_dataset(movies: DataFrame, ratings: DataFrame, out_dir: str) -> DataFrame:
     """Check required columns, write catalog, ratings and default users as headed CSV.
 
-    Fails before writing anything when a required column is missing.  Every
+    Fails before writing anything when a required column is missing, and
+    refuses to write into folders that already exist.  Every
     distinct non-null rater becomes a user (M, 25, 'other', '00000').
     """
     for name, df, required in (("movies", movies, MOVIE_REQUIRED), ("ratings", ratings, RATING_REQUIRED)):
@@ -196,9 +197,9 @@ def prepare_dataset(movies: DataFrame, ratings: DataFrame, out_dir: str) -> Data
         )
     )
     base = out_dir.rstrip("/")
-    movies.select(*MOVIE_REQUIRED).write.mode("overwrite").option("header", True).csv(f"{base}/movies")
-    ratings.select(*RATING_REQUIRED).write.mode("overwrite").option("header", True).csv(f"{base}/ratings")
-    users.write.mode("overwrite").option("header", True).csv(f"{base}/users")
+    movies.select(*MOVIE_REQUIRED).write.mode("errorifexists").option("header", True).csv(f"{base}/movies")
+    ratings.select(*RATING_REQUIRED).write.mode("errorifexists").option("header", True).csv(f"{base}/ratings")
+    users.write.mode("errorifexists").option("header", True).csv(f"{base}/users")
     return users
 
 

@@ -8,7 +8,6 @@ is read.
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import is_valid_vector
-from ..session import is_local_path, local_path
 
 EMBEDDING_DIM = 32
 STORE_COLUMNS = ["entity", "entity_id", "embedding", "updated_at", "update_id"]
@@ -88,47 +86,28 @@ def import_features(records: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- snapshots
+# A snapshot is a new folder below ``base`` named by its UTC write time; the
+# newest complete one (marked ``_SUCCESS`` by Spark) is current.  Nothing is
+# rewritten or deleted, so a reader never sees a half-written store.
 
-_POINTER = "_CURRENT"
-
-
-def _fs(path: str):
-    import pyarrow.fs as pafs
-
-    if is_local_path(path):
-        return pafs.LocalFileSystem(), local_path(path)
-    return pafs.FileSystem.from_uri(path)
+_SNAPSHOT_PREFIX = "v-"
 
 
 def write_snapshot(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version below ``base`` and switch the pointer to it."""
-    version = f"v-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    """Write ``df`` as a new version below ``base``; it becomes current once complete."""
+    version = f"{_SNAPSHOT_PREFIX}{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     target = f"{base.rstrip('/')}/{version}"
     df.write.mode("errorifexists").parquet(target)
-    fs, inner = _fs(base)
-    tmp = f"{inner.rstrip('/')}/{_POINTER}.{uuid.uuid4().hex[:8]}.tmp"
-    with fs.open_output_stream(tmp) as out:
-        out.write(version.encode())
-    fs.move(tmp, f"{inner.rstrip('/')}/{_POINTER}")
     return target
 
 
 def current_snapshot_path(base: str) -> str | None:
-    fs, inner = _fs(base)
-    pointer = f"{inner.rstrip('/')}/{_POINTER}"
-    try:
-        with fs.open_input_stream(pointer) as fh:
-            version = fh.read().decode().strip()
-    except (FileNotFoundError, OSError):
-        return None
-    return f"{base.rstrip('/')}/{version}"
+    from ..streaming.versioned import complete_subfolders
+
+    done = complete_subfolders(base.rstrip("/"), _SNAPSHOT_PREFIX)
+    return f"{base.rstrip('/')}/{done[-1]}" if done else None
 
 
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     path = current_snapshot_path(base)
     return None if path is None else spark.read.parquet(path)
-
-
-def snapshot_exists(base: str) -> bool:
-    path = current_snapshot_path(base)
-    return path is not None and (not is_local_path(path) or os.path.isdir(local_path(path)))

@@ -9,6 +9,7 @@ fails the batch; the query stops and the batch is retried on restart.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -59,13 +60,19 @@ class FeatureSink:
                 handler(batch, batch_id)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
             stats = self.spark.createDataFrame([(batch_id, n_events, now)], "batch_id long, events long, processed_at timestamp")
-            stats.write.mode("overwrite").parquet(f"{self.base}/stats/batch={batch_id:012d}")
+            stats.write.mode("errorifexists").parquet(f"{self.base}/stats/attempt={uuid.uuid4().hex[:12]}")
         finally:
             batch.unpersist()
 
     def report(self) -> DataFrame:
-        """Events processed and the last processing time over all committed batches."""
-        return self.spark.read.parquet(f"{self.base}/stats").agg(
+        """Events processed and the last processing time over all committed batches.
+
+        A batch replayed after a failure has several stats attempts; it counts once.
+        """
+        per_batch = self.spark.read.parquet(f"{self.base}/stats").groupBy("batch_id").agg(
+            F.max("events").alias("events"), F.max("processed_at").alias("processed_at")
+        )
+        return per_batch.agg(
             F.count(F.lit(1)).alias("batches"), F.sum("events").alias("events_processed"),
             F.max("processed_at").alias("last_processed_at"),
         )
@@ -142,7 +149,7 @@ class EmbeddingSink:
             stats = self.spark.createDataFrame(
                 [(batch_id, int(counts["pushes"]), int(counts["invalid"]))], "batch_id long, pushes long, invalid long"
             )
-            stats.write.mode("overwrite").parquet(f"{self.base}/stats/batch={batch_id:012d}")
+            stats.write.mode("errorifexists").parquet(f"{self.base}/stats/attempt={uuid.uuid4().hex[:12]}")
         finally:
             batch.unpersist()
 

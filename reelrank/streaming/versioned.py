@@ -1,9 +1,10 @@
-"""Tables published as numbered versions with an atomically switched pointer.
+"""Tables published as numbered versions, never rewritten in place.
 
 A streaming sink writes version ``v-<batch id>`` from the newest version
-before that batch, then switches ``_CURRENT`` to it.  A batch replayed after a
-failure rebuilds exactly the same version, so a restart never applies a batch
-twice, and readers never see a half-written version.
+before that batch.  Every write goes to a fresh attempt folder and a version
+counts once Spark has marked it complete (``_SUCCESS``), so a batch replayed
+after a failure writes an equal second attempt instead of touching the first,
+readers never see a half-written version, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -12,11 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_POINTER = "_CURRENT"
 _PREFIX = "v-"
 
 
-def _fs(path: str):
+def fs_for(path: str):
     import pyarrow.fs as pafs
 
     from ..session import is_local_path, local_path
@@ -26,49 +26,42 @@ def _fs(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def complete_subfolders(base: str, prefix: str) -> list[str]:
+    """Names of the folders below ``base`` that start with ``prefix`` and hold ``_SUCCESS``, sorted."""
+    import pyarrow.fs as pafs
+
+    fs, inner = fs_for(base)
+    infos = fs.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+    names = []
+    for info in infos:
+        if info.type == pafs.FileType.Directory and info.base_name.startswith(prefix):
+            if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
+                names.append(info.base_name)
+    return sorted(names)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        import pyarrow.fs as pafs
-
-        fs, inner = _fs(self.base)
-        try:
-            infos = fs.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
-        except FileNotFoundError:
-            return []
+    def _complete(self) -> list[tuple[int, str]]:
         out = []
-        for info in infos:
-            name = info.base_name
-            if info.type == pafs.FileType.Directory and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                    out.append(int(name[len(_PREFIX):]))
+        for name in complete_subfolders(self.base, _PREFIX):
+            number = name[len(_PREFIX):].split("-", 1)[0]
+            if number.isdigit():
+                out.append((int(number), name))
         return sorted(out)
 
-    def path_of(self, version: int) -> str:
-        return f"{self.base}/{_PREFIX}{version:012d}"
-
     def before(self, version: int) -> DataFrame | None:
         """The newest complete version older than ``version``, or None."""
-        older = [v for v in self._versions() if v < version]
-        return self.spark.read.parquet(self.path_of(older[-1])) if older else None
+        older = [name for v, name in self._complete() if v < version]
+        return self.spark.read.parquet(f"{self.base}/{older[-1]}") if older else None
 
     def current(self) -> DataFrame | None:
-        fs, inner = _fs(self.base)
-        try:
-            with fs.open_input_stream(f"{inner}/{_POINTER}") as fh:
-                name = fh.read().decode().strip()
-        except (FileNotFoundError, OSError):
-            return None
-        return self.spark.read.parquet(f"{self.base}/{name}")
+        done = self._complete()
+        return self.spark.read.parquet(f"{self.base}/{done[-1][1]}") if done else None
 
     def publish(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` (replacing a partial or earlier attempt) and point to it."""
-        df.write.mode("overwrite").parquet(self.path_of(version))
-        fs, inner = _fs(self.base)
-        tmp = f"{inner}/{_POINTER}.{uuid.uuid4().hex[:8]}.tmp"
-        with fs.open_output_stream(tmp) as out:
-            out.write(f"{_PREFIX}{version:012d}".encode())
-        fs.move(tmp, f"{inner}/{_POINTER}")
+        """Write ``df`` as a new attempt of ``version``; it becomes visible once complete."""
+        df.write.mode("errorifexists").parquet(f"{self.base}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:12]}")
