@@ -90,7 +90,7 @@ def _open_binary(path: str):
 
 
 def _zip_member_lines(member_suffix: str, batch_lines: int = 65536):
-    """mapInPandas body: stream the lines of matching zip members, decoded as Latin-1."""
+    """mapInPandas body: stream (path, pos, line) of matching zip members, decoded as Latin-1."""
 
     def run(batches):
         for pdf in batches:
@@ -98,6 +98,7 @@ def _zip_member_lines(member_suffix: str, batch_lines: int = 65536):
                 with _open_binary(path) as fh:
                     data = fh if hasattr(fh, "seek") else io.BytesIO(fh.read())
                     with zipfile.ZipFile(data) as zf:
+                        pos = 0
                         for name in zf.namelist():
                             if not (name == member_suffix or name.endswith("/" + member_suffix)):
                                 continue
@@ -106,10 +107,12 @@ def _zip_member_lines(member_suffix: str, batch_lines: int = 65536):
                                 for raw in io.TextIOWrapper(member, encoding="latin-1", newline=""):
                                     buf.append(raw.rstrip("\r\n"))
                                     if len(buf) >= batch_lines:
-                                        yield pd.DataFrame({"path": path, "line": buf})
+                                        yield pd.DataFrame({"path": path, "pos": range(pos, pos + len(buf)), "line": buf})
+                                        pos += len(buf)
                                         buf = []
                             if buf:
-                                yield pd.DataFrame({"path": path, "line": buf})
+                                yield pd.DataFrame({"path": path, "pos": range(pos, pos + len(buf)), "line": buf})
+                                pos += len(buf)
 
     return run
 
@@ -123,9 +126,11 @@ class ArchiveRead:
 
 def _member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(archives).select("path")
-    lines = files.mapInPandas(_zip_member_lines(member), "path string, line string")
+    lines = files.mapInPandas(_zip_member_lines(member), "path string, pos long, line string")
     # one task per archive reads it; the parse below runs spread over the cluster
-    return lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines.repartition(spark.sparkContext.defaultParallelism).select(
+        "line", F.struct("path", "pos").alias("pos")
+    )
 
 
 def read_archive(
@@ -133,40 +138,18 @@ def read_archive(
 ) -> ArchiveRead:
     """Read zipped '::'-separated Latin-1 exports straight out of the archives.
 
-    A rating line needs at least four fields whose first three parse as
-    integer, integer and number; other lines are skipped and returned in
-    ``skipped``.  The catalog member is parsed like ``load_catalog``.
+    Each archive is opened by one task; its lines are then spread over the
+    cluster and parsed like the plain '::' files: a rating line needs at least
+    four fields whose first three parse as integer, integer and number, other
+    lines are skipped and returned in ``skipped``.  The catalog member is
+    parsed like ``load_catalog`` and returned as a side output.
     """
+    from .files import parse_movie_lines, parse_rating_lines
+
     rl = _member_lines(spark, archives, ratings_member)
-    parts = F.split(F.col("line"), "::", -1)
-    parsed = rl.select(
-        "line",
-        F.size(parts).alias("n_fields"),
-        parts.getItem(0).try_cast("bigint").alias("user_id"),
-        parts.getItem(1).try_cast("bigint").alias("item_id"),
-        F.try_element_at(parts, F.lit(3)).try_cast("double").alias("rating"),
-        F.try_element_at(parts, F.lit(4)).try_cast("bigint").alias("ts"),
-    )
-    ok = (
-        (F.col("n_fields") >= 4)
-        & F.col("user_id").isNotNull()
-        & F.col("item_id").isNotNull()
-        & F.col("rating").isNotNull()
-    )
-    ratings = parsed.where(ok).select(
-        "user_id", "item_id", "rating", F.timestamp_seconds(F.col("ts")).alias("rated_at")
-    )
-    skipped = parsed.where(~ok).select("line")
+    ratings = parse_rating_lines(rl)
     ml = _member_lines(spark, archives, movies_member)
-    mparts = F.split(F.col("line"), "::", -1)
-    catalog = ml.where(F.size(mparts) >= 3).select(
-        mparts.getItem(0).try_cast("bigint").alias("item_id"),
-        mparts.getItem(1).alias("title"),
-        mparts.getItem(2).alias("genres"),
-    ).where(F.col("item_id").isNotNull())
-    from .catalog import load_catalog
-
-    return ArchiveRead(ratings, load_catalog(catalog), skipped)
+    return ArchiveRead(ratings.rows, parse_movie_lines(ml).rows, ratings.skipped)
 
 
 MOVIE_REQUIRED = ("item_id", "title", "genres")

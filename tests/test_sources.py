@@ -69,3 +69,40 @@ def test_prepare_dataset_fails_before_writing(spark, folder):
     assert sorted(r.user_id for r in users.collect()) == [1, 2]
     back = spark.read.option("header", True).csv(os.path.join(out, "ratings"))
     assert back.count() == 3 and back.columns == ["user_id", "item_id", "rating", "ts"]
+
+
+def test_read_dat_files(spark, folder):
+    from reelrank.sources.files import read_dat
+
+    with open(os.path.join(folder, "users.dat"), "wb") as fh:
+        fh.write("1::F::1::10::48067\n2::M::56::16\n1::M::25::15::55117\nbad\nx::M::1::1::1\n".encode("latin-1"))
+    users = read_dat(spark, os.path.join(folder, "users.dat"), "users")
+    got = {r.user_id: (r.gender, r.age, r.occupation, r.zip_code) for r in users.rows.collect()}
+    # a repeated id keeps its last line; a missing zip code is ''
+    assert got == {1: ("M", 25, "15", "55117"), 2: ("M", 56, "16", "")}
+    assert users.skipped.count() == 2
+    with open(os.path.join(folder, "movies.dat"), "wb") as fh:
+        fh.write("1::Toy Story (1995)::Animation|Children's\n2::Cr\xe8me (2001)::\n".encode("latin-1"))
+    movies = {r.item_id: (r.title, r.genres, r.release_year) for r in read_dat(spark, os.path.join(folder, "movies.dat"), "movies").rows.collect()}
+    assert movies == {1: ("Toy Story (1995)", ["Animation", "Children's"], 1995), 2: ("Cr\xe8me (2001)", [], 2001)}
+    with open(os.path.join(folder, "ratings.dat"), "wb") as fh:
+        fh.write(b"1::1::5::978300760\n1::2::x::1\n")
+    r = read_dat(spark, os.path.join(folder, "ratings.dat"), "ratings")
+    assert [(x.user_id, x.item_id, x.rating) for x in r.rows.collect()] == [(1, 1, 5.0)] and r.skipped.count() == 1
+
+
+def test_read_csv_users_and_movies_defaults(spark, folder):
+    from reelrank.sources.files import read_csv_movies, read_csv_users
+
+    with open(os.path.join(folder, "users.csv"), "w") as fh:
+        fh.write("user_id,gender\n1,F\nz,M\n")
+    (u,) = read_csv_users(spark, os.path.join(folder, "users.csv")).collect()
+    assert (u.user_id, u.gender, u.age, u.occupation, u.zip_code) == (1, "F", 25, "other", "")
+    with open(os.path.join(folder, "movies.csv"), "w") as fh:
+        fh.write('movieId,title,genres\n1,"Heat, The (1995)",Action|Crime\n2,"No Year",\n')
+    movies = {r.item_id: (r.title, r.genres, r.release_year) for r in read_csv_movies(spark, os.path.join(folder, "movies.csv")).collect()}
+    assert movies == {1: ("Heat, The (1995)", ["Action", "Crime"], 1995), 2: ("No Year", [], 1999)}
+    with open(os.path.join(folder, "movies2.csv"), "w") as fh:
+        fh.write("movie_id,year\n7,1960\n")
+    (m,) = read_csv_movies(spark, os.path.join(folder, "movies2.csv")).collect()
+    assert (m.title, m.release_year, m.genres) == ("Movie 7", 1960, [])

@@ -98,3 +98,16 @@ def test_ivf_recall_is_a_share(spark):
     users = jobs.knn_exact(spark, root).select("user_id").distinct().count()
     assert len(rows) == users
     assert all(0 <= r.recall <= 1 and r.n_found <= r.n_exact for r in rows)
+
+
+def test_feature_record_round_trip(spark):
+    from reelrank.operators.features import user_behavior
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    read = lambda t: spark.read.parquet(f"{root}/{t}.parquet")
+    users = user_behavior(read("users"), read("ratings"), read("movies"))
+    records = S.export_records(users, "user", "user_id")
+    assert records.where(~F.col("key").startswith("recsys:user:")).count() == 0
+    value_schema = users.drop("user_id").schema
+    back = S.import_records(records, "user", "user_id", value_schema)
+    assert users.exceptAll(back).count() == 0 and back.exceptAll(users).count() == 0
