@@ -121,7 +121,7 @@ def write_snapshot(df: DataFrame, base: str) -> str:
 
 
 def current_snapshot_path(base: str) -> str | None:
-    from ..streaming.versioned import complete_subfolders
+    from .folders import complete_subfolders
 
     done = complete_subfolders(base.rstrip("/"), _SNAPSHOT_PREFIX)
     return f"{base.rstrip('/')}/{done[-1]}" if done else None

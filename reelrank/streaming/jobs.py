@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.vectors import is_valid_vector, normalize
 from ..sources.store import EMBEDDING_DIM, STORE_COLUMNS, latest_vectors
 from . import events as E
-from .versioned import VersionedTable
+from .bucketed import BucketedTable
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -44,18 +44,28 @@ class FeatureSink:
         self.spark = spark
         self.base = base.rstrip("/")
         self.n = n
-        self.users = VersionedTable(spark, f"{self.base}/users")
-        self.items = VersionedTable(spark, f"{self.base}/items")
+        self.users = BucketedTable(spark, f"{self.base}/users", ["user_id"])
+        self.items = BucketedTable(spark, f"{self.base}/items", ["item_id"])
         self.extra_handlers = list(extra_handlers)
 
+    def _fold(self, table: BucketedTable, delta: DataFrame, merge, batch_id: int) -> None:
+        touched = table.touched(delta)
+        if touched:
+            old = table.read(below=batch_id, buckets=touched)
+            table.publish(merge(old, delta), batch_id, touched)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             n_events = batch.count()
             if n_events:
                 # a batch that only moved the watermark leaves the tables as they are
-                self.users.publish(E.merge_users(self.users.before(batch_id), E.user_deltas(batch, self.n), self.n), batch_id)
-                self.items.publish(E.merge_items(self.items.before(batch_id), E.item_deltas(batch)), batch_id)
+                users = E.user_deltas(batch, self.n).persist()
+                items = E.item_deltas(batch).persist()
+                self._fold(self.users, users, lambda old, d: E.merge_users(old, d, self.n), batch_id)
+                self._fold(self.items, items, E.merge_items, batch_id)
+                users.unpersist()
+                items.unpersist()
             for handler in self.extra_handlers:
                 handler(batch, batch_id)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -92,8 +102,8 @@ def run_feature_stream(raw_stream: DataFrame, base: str, checkpoint: str, n: int
     sink = FeatureSink(spark, base, n, extra_handlers)
     clean = E.normalize_events(raw_stream, horizon).events
     _run(clean.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    users = sink.users.current()
-    items = sink.items.current()
+    users = sink.users.read()
+    items = sink.items.read()
     if users is None:
         users = spark.createDataFrame([], "user_id long, total_impressions long, total_clicks long, total_ratings long, "
                                           f"last_event_ts timestamp, last_rating_ts timestamp, buffer {E.BUFFER_TYPE}")
@@ -123,29 +133,42 @@ def run_normalize_stream(raw_stream: DataFrame, base: str, horizon: str = E.REPL
 
 
 class EmbeddingSink:
-    """foreachBatch sink keeping the latest valid vector per key and the normalised item index."""
+    """foreachBatch sink keeping the latest valid vector per key and the normalised item index.
+
+    Both tables are bucketed by key; a batch rewrites only the buckets of the
+    keys it carries.  Index rows keep the version of their vector, so an older
+    push arriving late never replaces a newer one.
+    """
 
     def __init__(self, spark: SparkSession, base: str, dim: int = EMBEDDING_DIM):
         self.spark = spark
         self.base = base.rstrip("/")
         self.dim = dim
-        self.store = VersionedTable(spark, f"{self.base}/store")
-        self.index = VersionedTable(spark, f"{self.base}/item_index")
+        self.store = BucketedTable(spark, f"{self.base}/store", ["entity", "entity_id"])
+        self.index = BucketedTable(spark, f"{self.base}/item_index", ["item_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             valid = is_valid_vector(F.col("embedding"), self.dim)
             counts = batch.agg(F.count(F.lit(1)).alias("pushes"), F.count_if(~valid).alias("invalid")).first()
-            old = self.store.before(batch_id)
-            rows = batch.select(*STORE_COLUMNS)
-            merged = latest_vectors(rows if old is None else old.select(*STORE_COLUMNS).unionByName(rows), self.dim)
-            self.store.publish(merged, batch_id)
-            store = self.store.current()
-            index = store.where(F.col("entity") == "item").select(
-                F.col("entity_id").alias("item_id"), normalize(F.col("embedding")).alias("vec"), "updated_at"
+            delta = latest_vectors(batch.select(*STORE_COLUMNS), self.dim).persist()
+            touched = self.store.touched(delta)
+            if touched:
+                old = self.store.read(below=batch_id, buckets=touched)
+                rows = delta if old is None else old.select(*STORE_COLUMNS).unionByName(delta)
+                self.store.publish(latest_vectors(rows, self.dim), batch_id, touched)
+            items = delta.where(F.col("entity") == "item").select(
+                F.col("entity_id").alias("item_id"), normalize(F.col("embedding")).alias("vec"), "updated_at", "update_id"
             )
-            self.index.publish(index, batch_id)
+            touched_items = self.index.touched(items)
+            if touched_items:
+                old = self.index.read(below=batch_id, buckets=touched_items)
+                rows = items if old is None else old.select(*items.columns).unionByName(items)
+                best = F.max_by(F.struct("vec", "updated_at", "update_id"), F.struct("updated_at", "update_id"))
+                merged = rows.groupBy("item_id").agg(best.alias("_b")).select("item_id", "_b.*")
+                self.index.publish(merged, batch_id, touched_items)
+            delta.unpersist()
             stats = self.spark.createDataFrame(
                 [(batch_id, int(counts["pushes"]), int(counts["invalid"]))], "batch_id long, pushes long, invalid long"
             )
@@ -165,9 +188,10 @@ def run_embedding_stream(updates_stream: DataFrame, base: str, checkpoint: str,
     spark = updates_stream.sparkSession
     sink = EmbeddingSink(spark, base, dim)
     _run(updates_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
-    store = sink.store.current()
-    index = sink.index.current()
+    store = sink.store.read()
+    index = sink.index.read()
     if store is None:
         store = spark.createDataFrame([], "entity string, entity_id long, embedding array<double>, updated_at timestamp, update_id long")
-        index = spark.createDataFrame([], "item_id long, vec array<double>, updated_at timestamp")
+    if index is None:
+        index = spark.createDataFrame([], "item_id long, vec array<double>, updated_at timestamp, update_id long")
     return EmbeddingRun(store.select(*STORE_COLUMNS), index, sink)

@@ -78,7 +78,8 @@ def test_embedding_stream_in_batches_equals_store(spark, work):
     run = S.run_embedding_stream(stream_table(spark, src, "vector_updates", max_files_per_trigger=1),
                                  os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert_same_rows(run.store, duckdb_rows(reference_sql("stream_embedding_updates"), root))
-    assert run.index.count() == run.store.where("entity = 'item'").count()
+    index_sql = reference_sql("update_vector_index")
+    assert_same_rows(run.index.select("item_id", "vec", "updated_at"), duckdb_rows(index_sql, root))
 
 
 def test_event_arrival_lag_against_exact_quantiles(spark):
