@@ -2,7 +2,7 @@
 
 Each job runs its query until everything available is processed, then
 returns the published result table.  State lives in the job's checkpoint and
-versioned tables below the session's checkpoint folder.
+bucketed tables below the session's checkpoint folder.
 """
 
 from __future__ import annotations

@@ -1,9 +1,8 @@
 """The embedding store as a table: latest valid vector per (entity, entity_id).
 
 The key/value store of an online service becomes a Parquet table.  Upserts
-write a new versioned snapshot and then switch a small pointer file to it, so
-readers never see a half-written version and no path is overwritten while it
-is read.
+write a new snapshot folder; the newest complete one is current, so readers
+never see a half-written version and no path is overwritten while it is read.
 """
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Checkpointed streaming jobs: event normalisation, the online feature sink and embedding pushes.
 
 Each job is one Structured Streaming query with its own checkpoint folder.
-Sinks publish numbered table versions per micro-batch (see ``versioned``), so
-stopping and restarting a query resumes at the first uncommitted batch and
-rebuilds exactly what that batch would have written.  A handler that raises
-fails the batch; the query stops and the batch is retried on restart.
+Sinks fold each micro-batch into bucketed tables (see ``bucketed``) as a new
+version named by the batch id, so stopping and restarting a query resumes at
+the first uncommitted batch and rebuilds exactly what that batch would have
+written.  A handler that raises fails the batch; the query stops and the batch
+is retried on restart.
 """
 
 from __future__ import annotations
