@@ -24,11 +24,6 @@ def split_genres(text: Column) -> Column:
     return F.when(text.isNull() | (text == ""), empty_strings()).otherwise(F.split(text, r"\|", -1))
 
 
-def trimmed_genres(text: Column) -> Column:
-    """Genre segments trimmed of white space with empty segments removed."""
-    return F.filter(F.transform(split_genres(text), trim_ws), lambda g: g != "")
-
-
 def release_year(title: Column, default: int = 1999) -> Column:
     """Year from the four characters before the title's last one, else ``default``."""
     four = F.substring(title, -5, 4)
@@ -42,8 +37,3 @@ def release_year(title: Column, default: int = 1999) -> Column:
 def round9(c: Column) -> Column:
     """Scores are compared after rounding to 9 places so summation order cannot flip ties."""
     return F.round(c, 9)
-
-
-def neg_micros(ts: Column) -> Column:
-    """A sort key that orders timestamps latest first inside ascending structs."""
-    return -F.unix_micros(ts)

@@ -45,7 +45,7 @@ def run_upsert(spark: SparkSession, root: str, cutoff: datetime = V.INDEX_CUTOFF
     base = job_dir(spark, "embedding-store")
     path = S.write_snapshot(merged, base)
     m = obs.get
-    return UpsertRun(spark.read.parquet(path), path, int(m.get("pushes", 0)), int(m.get("invalid", 0)))
+    return UpsertRun(S.read_snapshot(spark, base), path, int(m.get("pushes", 0)), int(m.get("invalid", 0)))
 
 
 def upsert_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ is not visible to the executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,12 +52,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
-
-
 def new_session(app_name: str = "reelrank", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 

@@ -10,7 +10,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import split_genres
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
@@ -184,7 +183,3 @@ def prepare_dataset(movies: DataFrame, ratings: DataFrame, out_dir: str) -> Data
     ratings.select(*RATING_REQUIRED).write.mode("errorifexists").option("header", True).csv(f"{base}/ratings")
     users.write.mode("errorifexists").option("header", True).csv(f"{base}/users")
     return users
-
-
-def catalog_with_genres(movies: DataFrame) -> DataFrame:
-    return movies.select("item_id", split_genres(F.col("genres")).alias("genres"))

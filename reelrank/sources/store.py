@@ -24,10 +24,6 @@ def valid_updates(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return updates.where(is_valid_vector(F.col("embedding"), dim))
 
 
-def invalid_updates(updates: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
-    return updates.where(~is_valid_vector(F.col("embedding"), dim))
-
-
 def latest_per_key(rows: DataFrame, keys: list[str], value_cols: list[str], order_cols: list[str]) -> DataFrame:
     """Row with the greatest ``order_cols`` per key, as a partial hash aggregate.
 

@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
-from reelrank.operators import hybrid as H
 from reelrank.operators.profiles import genre_candidates
 from reelrank.plans import hybrid as jobs
 from reelrank.sources.tables import read_table
