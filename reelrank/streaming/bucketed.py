@@ -64,9 +64,9 @@ class BucketedTable:
     def publish(self, rows: DataFrame, version: int, touched: set[int]) -> None:
         """Write the merged rows of the ``touched`` buckets as a new version and record its manifest."""
         folder = f"v-{version:012d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_bucket", self.bucket_of()).write.mode("errorifexists").partitionBy("_bucket").parquet(
-            f"{self.base}/{folder}"
-        )
+        # cluster by bucket first, so each bucket is written by one task as one file
+        clustered = rows.withColumn("_bucket", self.bucket_of()).repartition(min(len(touched), self.buckets), "_bucket")
+        clustered.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{self.base}/{folder}")
         state = self._state(version)
         for b in touched:
             state[b] = f"{folder}/_bucket={b}"
