@@ -89,18 +89,23 @@ def top_rated_items(ratings: DataFrame, movies: DataFrame, k: int = 30) -> DataF
 
 
 def genre_candidates(
-    targets: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = 30, history_n: int = 50
+    targets: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = 30, history_n: int = 50,
+    exclude_seen: bool = False, light_history: int = 200,
 ) -> DataFrame:
     """Up to ``k`` unseen items in each target user's top genres, best mean rating first.
 
     ``targets`` holds the ``user_id`` values to serve.  A user with clean ratings
     gets catalog items rated by anyone whose untrimmed genre segments contain
-    one of the user's top genres, minus their first ``history_n`` history items.
-    A user without clean ratings gets ``top_rated_items``.
+    one of the user's top genres, minus their first ``history_n`` history items
+    (or, with ``exclude_seen``, minus every item they rated).  A user without
+    clean ratings gets ``top_rated_items``.
 
     Each genre keeps only its best ``k + history_n`` items before meeting the
     users: at most ``history_n`` of them can be excluded, so the result is the
-    same as scanning every rated item, but the join is bounded per user.
+    same as scanning every rated item, but the join is bounded per user.  With
+    ``exclude_seen`` the bound is ``k + light_history`` for users with at most
+    ``light_history`` distinct rated items; heavier users, who are few, meet
+    their genres' full item lists, so the result stays exact.
     """
     targets = targets.select("user_id").distinct()
     means = item_means(ratings)
@@ -108,13 +113,23 @@ def genre_candidates(
     per_genre = cat.select(
         "item_id", "mean_rating", F.explode(F.array_distinct(split_genres(F.col("genres_text")))).alias("genre")
     )
-    best_per_genre = top_k(per_genre, ["genre"], mean_order(), k + history_n, "grank").drop("grank")
     tg = top_genres(ratings, movies, history_n).join(targets, "user_id", "left_semi").select("user_id", "genre")
-    cands = tg.join(best_per_genre, "genre").select("user_id", "item_id", "mean_rating").dropDuplicates(
-        ["user_id", "item_id"]
-    )
-    seen = ranked_history(ratings, history_n).select("user_id", "item_id")
-    cands = cands.join(seen, ["user_id", "item_id"], "left_anti")
+    if not exclude_seen:
+        best_per_genre = top_k(per_genre, ["genre"], mean_order(), k + history_n, "grank").drop("grank")
+        cands = tg.join(best_per_genre, "genre").select("user_id", "item_id", "mean_rating")
+        seen = ranked_history(ratings, history_n).select("user_id", "item_id")
+    else:
+        seen = clean_ratings(ratings).join(targets, "user_id", "left_semi").select("user_id", "item_id").distinct()
+        sizes = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        light = sizes.where(F.col("_n") <= light_history).select("user_id")
+        heavy = sizes.where(F.col("_n") > light_history).select("user_id")
+        best_per_genre = top_k(per_genre, ["genre"], mean_order(), k + light_history, "grank").drop("grank")
+        cands = (
+            tg.join(light, "user_id", "left_semi").join(best_per_genre, "genre")
+            .unionByName(tg.join(heavy, "user_id", "left_semi").join(per_genre, "genre"))
+            .select("user_id", "item_id", "mean_rating")
+        )
+    cands = cands.dropDuplicates(["user_id", "item_id"]).join(seen, ["user_id", "item_id"], "left_anti")
     warm = top_k(cands, ["user_id"], mean_order(), k, "rank")
     warm = warm.join(catalog_lookup(movies), "item_id", "left").select(
         "user_id", F.col("rank").cast("int"), "item_id", "mean_rating", "title", "genres"

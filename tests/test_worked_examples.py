@@ -127,3 +127,35 @@ def test_best_before_matches_plain_scan(spark, ranges):
         if g not in best or cand[0] > best[g][0]:
             best[g] = cand
     assert got == want
+
+
+@pytest.mark.parametrize("light", [0, 3, 1000])
+def test_genre_candidates_exclude_seen_matches_full_scan(spark, light):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ratings = spark.read.parquet(f"{root}/ratings.parquet")
+    movies = spark.read.parquet(f"{root}/movies.parquet")
+    users = spark.read.parquet(f"{root}/users.parquet")
+    got = {(r.user_id, r.rank, r.item_id) for r in profiles.genre_candidates(
+        users, ratings, movies, k=30, exclude_seen=True, light_history=light).collect()}
+    # brute force: every rated catalog item in the user's top genres minus everything the user rated
+    from pyspark.sql import functions as F
+
+    from reelrank.functions.columns import split_genres
+
+    tg = profiles.top_genres(ratings, movies).join(users, "user_id", "left_semi").select("user_id", "genre")
+    clean = ratings.where("item_id is not null and rating is not null")
+    means = clean.groupBy("item_id").agg(F.avg("rating").alias("m"))
+    items = movies.join(means, "item_id").select("item_id", "m", F.explode(split_genres(F.col("genres"))).alias("genre"))
+    cands = tg.join(items, "genre").select("user_id", "item_id", "m").distinct()
+    cands = cands.join(clean.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    want = set()
+    per_user = {}
+    for r in cands.collect():
+        per_user.setdefault(r.user_id, []).append((-round(r.m, 9), r.item_id))
+    for u, lst in per_user.items():
+        for rank, (_, item) in enumerate(sorted(lst)[:30], start=1):
+            want.add((u, rank, item))
+    warm_users = {u for u, _, _ in want}
+    assert {x for x in got if x[0] in warm_users} == want
