@@ -26,10 +26,18 @@ FINAL_K = 5
 NO_HISTORY_DIGEST = "This user has no rating history yet."
 
 
-def latest_reply(replies: DataFrame, stage: str) -> DataFrame:
-    """Per request, the non-null reply of ``stage`` with the latest replied_at (ties: smallest text)."""
-    r = replies.where((F.col("stage") == stage) & F.col("reply").isNotNull())
-    key = F.struct((-F.unix_micros("replied_at")).alias("t"), F.col("reply").alias("r"))
+def latest_reply(replies: DataFrame, stage: str, include_null: bool = False) -> DataFrame:
+    """Per request, the reply of ``stage`` with the latest replied_at (ties: smallest text).
+
+    Null replies are skipped unless ``include_null``; then a null reply can be
+    the latest one, and at equal times a text sorts before a null.
+    """
+    r = replies.where(F.col("stage") == stage)
+    if not include_null:
+        r = r.where(F.col("reply").isNotNull())
+    key = F.struct(
+        (-F.unix_micros("replied_at")).alias("t"), F.col("reply").isNull().alias("n"), F.col("reply").alias("r")
+    )
     return r.groupBy("request_id").agg(
         F.min_by(F.struct("reply", "replied_at"), key).alias("_l")
     ).select("request_id", "_l.reply", "_l.replied_at")
@@ -157,7 +165,10 @@ def candidate_payload(requests: DataFrame, digests: DataFrame, merged: DataFrame
 def final_picks(requests: DataFrame, replies: DataFrame, merged: DataFrame, movies: DataFrame, k: int = FINAL_K) -> DataFrame:
     """Per valid request: the latest pick reply's resolved items, else the first ``k`` merged rows."""
     v = valid_requests(requests).select("request_id")
-    chosen = latest_reply(replies.join(v, "request_id", "left_semi"), "pick").withColumn("stage", F.lit("pick"))
+    # the latest pick reply decides, even when it is null or unparsable (then the merged list is used)
+    chosen = latest_reply(replies.join(v, "request_id", "left_semi"), "pick", include_null=True).withColumn(
+        "stage", F.lit("pick")
+    )
     picks = resolve_picks(chosen, movies)
     model = picks.select("request_id", F.col("pick_pos").alias("_o"), "item_id", "title", F.lit("model").alias("source"))
     has_model = model.select("request_id").distinct()

@@ -81,15 +81,16 @@ class Index:
         return scores[:k]
 
 
-def latest(root: str, stage: str) -> dict[int, tuple]:
+def latest(root: str, stage: str, include_null: bool = False) -> dict[int, tuple]:
     best = {}
     for r in load(root, "model_replies").itertuples(index=False):
-        if r.stage != stage or clean(r.reply) is None:
+        if r.stage != stage or (clean(r.reply) is None and not include_null):
             continue
-        key = (-pd.Timestamp(r.replied_at).value, r.reply)
+        text = clean(r.reply)
+        key = (-pd.Timestamp(r.replied_at).value, text is None, text or "")
         rid = int(r.request_id)
         if rid not in best or key < best[rid][0]:
-            best[rid] = (key, r.reply, r.replied_at)
+            best[rid] = (key, clean(r.reply), r.replied_at)
     return {k: (v[1], v[2]) for k, v in best.items()}
 
 

@@ -80,3 +80,17 @@ def test_final_picks_prefers_latest_model_reply(spark):
                                    "request_id long, merge_rank int, item_id long, source string, rating double, score double")
     rows = hybrid.final_picks(req, replies, merged, movies).collect()
     assert [(r.request_id, r.rank, r.item_id, r.title, r.source) for r in rows] == [(1, 1, 7, "Seven (1995)", "model")]
+
+
+def test_latest_null_pick_reply_falls_back_to_merge(spark):
+    t0, t1 = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 2)
+    req = spark.createDataFrame([(1, 5, "space", t0)], SCHEMAS["requests"])
+    # made-up replies: a usable older reply and a newer null one
+    replies = spark.createDataFrame(
+        [(1, "pick", '{"recommendations": [{"movie_id": 9}]}', t0), (1, "pick", None, t1)], SCHEMAS["model_replies"]
+    )
+    movies = spark.createDataFrame([(100, "Hundred", "Drama")], SCHEMAS["movies"])
+    merged = spark.createDataFrame([(1, 1, 100, "|collab", 4.0, None)],
+                                   "request_id long, merge_rank int, item_id long, source string, rating double, score double")
+    rows = hybrid.final_picks(req, replies, merged, movies).collect()
+    assert [(r.item_id, r.title, r.source) for r in rows] == [(100, "Hundred", "merge")]

@@ -60,10 +60,10 @@ def test_merge_and_final_picks(spark, case):
     assert got == want
 
     titles = {int(r.item_id): r.title for r in B.load(root, "movies").itertuples(index=False)}
-    picks = B.latest(root, "pick")
+    picks = B.latest(root, "pick", include_null=True)
     want_final = {}
     for rid in valid:
-        chosen = B.parse_picks(picks[rid][0]) if rid in picks else []
+        chosen = B.parse_picks(picks[rid][0]) if rid in picks and picks[rid][0] is not None else []
         if chosen:
             want_final[rid] = [(i, titles.get(i, ""), "model") for _, i, _ in sorted(chosen)]
         elif want_merged[rid]:
