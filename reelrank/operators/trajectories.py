@@ -62,16 +62,20 @@ def trajectory_advantages(steps: DataFrame, gamma: float = GAMMA, lam: float = L
     )
 
 
-def swarm_steps(steps: DataFrame) -> DataFrame:
-    """Per (swarm_id, step): mean reward and value across trajectories, done if any is done."""
+def swarm_steps(steps: DataFrame, reward_agg: str = "mean", value_agg: str = "mean") -> DataFrame:
+    """Per (swarm_id, step): mean (or sum) of reward and value across trajectories, done if any is done."""
+    pick = {"mean": F.avg, "sum": F.sum}
+    if reward_agg not in pick or value_agg not in pick:
+        raise ValueError("reward_agg and value_agg must be 'mean' or 'sum'")
     return clean_steps(steps).groupBy("swarm_id", "step").agg(
-        F.avg("reward").alias("reward"), F.avg("value").alias("value"), F.bool_or("done").alias("done")
+        pick[reward_agg]("reward").alias("reward"), pick[value_agg]("value").alias("value"), F.bool_or("done").alias("done")
     )
 
 
-def swarm_advantages(steps: DataFrame, gamma: float = GAMMA, lam: float = LAMBDA) -> DataFrame:
-    """The advantage recursion over each swarm's per-step mean reward and value."""
-    rows = _with_delta(swarm_steps(steps), ["swarm_id"], gamma)
+def swarm_advantages(steps: DataFrame, gamma: float = GAMMA, lam: float = LAMBDA,
+                     reward_agg: str = "mean", value_agg: str = "mean") -> DataFrame:
+    """The advantage recursion over each swarm's per-step mean (or summed) reward and value."""
+    rows = _with_delta(swarm_steps(steps, reward_agg, value_agg), ["swarm_id"], gamma)
     return rows.groupBy("swarm_id").applyInPandas(
         _scan(lam), "swarm_id long, step int, reward double, value double, done boolean, advantage double"
     )

@@ -75,13 +75,23 @@ def index_statistics(index: DataFrame, kind: str = "flat") -> DataFrame:
 # ------------------------------------------------------------------ block top-k
 
 
-def _chunk_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int):
-    """Exact top-k of ``q @ items.T`` per row, ranked by (score rounded to 9 places desc, id asc).
+def _scores(q: np.ndarray, items: np.ndarray, metric: str) -> np.ndarray:
+    """Inner product, or 1 / (1 + squared Euclidean distance) for ``l2``."""
+    ip = q @ items.T
+    if metric == "ip":
+        return ip
+    d2 = np.maximum((q * q).sum(axis=1)[:, None] + (items * items).sum(axis=1)[None, :] - 2 * ip, 0.0)
+    return 1.0 / (1.0 + d2)
+
+
+def _chunk_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metric: str = "ip"):
+    """Exact top-k of the scores of ``q`` against ``items`` per row, ranked by
+    (score rounded to 9 places desc, id asc).
 
     ``ids`` must be sorted ascending.  Rounded scores and the position in the
     id order combine into one integer key, so ``argpartition`` is exact.
     """
-    s = q @ items.T
+    s = _scores(q, items, metric)
     si = np.rint(s * SCORE_SCALE).astype(np.int64)
     n = items.shape[0]
     key = -si * n + np.arange(n, dtype=np.int64)[None, :]
@@ -104,13 +114,13 @@ def _merge_topk(a, b, k: int):
             np.take_along_axis(si, order, axis=1))
 
 
-def block_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, chunk: int = ITEM_BLOCK):
+def block_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, chunk: int = ITEM_BLOCK, metric: str = "ip"):
     """Top-k ids and scores of every query row over all items, scanning items in chunks."""
     srt = np.argsort(ids, kind="stable")
     items, ids = items[srt], ids[srt]
     best = None
     for start in range(0, len(ids), chunk):
-        part = _chunk_topk(q, items[start:start + chunk], ids[start:start + chunk], k)
+        part = _chunk_topk(q, items[start:start + chunk], ids[start:start + chunk], k, metric)
         best = part if best is None else _merge_topk(best, part, k)
     return best
 
@@ -130,7 +140,8 @@ def _rows(qids: np.ndarray, best, k_out: int) -> pd.DataFrame:
 _OUT_SCHEMA = "qid long, item_id long, score double"
 
 
-def _grid_search(queries: DataFrame, items: DataFrame, k: int, dim: int, q_block: int, i_block: int) -> DataFrame:
+def _grid_search(queries: DataFrame, items: DataFrame, k: int, dim: int, q_block: int, i_block: int,
+                 metric: str = "ip") -> DataFrame:
     """Local top-k per (key, query block, item block) group; both sides carry ``key``."""
     nq = queries.groupBy("key").agg(F.count(F.lit(1)).alias("_nq"))
     ni = items.groupBy("key").agg(F.count(F.lit(1)).alias("_ni"))
@@ -155,13 +166,15 @@ def _grid_search(queries: DataFrame, items: DataFrame, k: int, dim: int, q_block
         if len(qpdf) == 0 or len(ipdf) == 0:
             return pd.DataFrame({"qid": [], "item_id": [], "score": []}).astype(
                 {"qid": "int64", "item_id": "int64", "score": "float64"})
-        best = block_topk(_matrix(qpdf["vec"], dim), _matrix(ipdf["vec"], dim), ipdf["item_id"].to_numpy(np.int64), k)
+        best = block_topk(_matrix(qpdf["vec"], dim), _matrix(ipdf["vec"], dim), ipdf["item_id"].to_numpy(np.int64), k,
+                          metric=metric)
         return _rows(qpdf["qid"].to_numpy(np.int64), best, k)
 
     return qs.groupBy("key", "qb", "ib").cogroup(its.groupBy("key", "qb", "ib")).applyInPandas(score, _OUT_SCHEMA)
 
 
-def _broadcast_search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int, dim: int) -> DataFrame:
+def _broadcast_search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int, dim: int,
+                      metric: str = "ip") -> DataFrame:
     pdf = items.select("item_id", "vec").toPandas()
     ids = pdf["item_id"].to_numpy(np.int64)
     bc = spark.sparkContext.broadcast((ids, _matrix(pdf["vec"], dim)))
@@ -171,7 +184,7 @@ def _broadcast_search(spark: SparkSession, queries: DataFrame, items: DataFrame,
         for b in batches:
             if len(b) == 0 or len(ids_) == 0:
                 continue
-            best = block_topk(_matrix(b["vec"], dim), mat, ids_, k)
+            best = block_topk(_matrix(b["vec"], dim), mat, ids_, k, metric=metric)
             yield _rows(b["qid"].to_numpy(np.int64), best, k)
 
     return queries.select("qid", "vec").mapInPandas(run, _OUT_SCHEMA)
@@ -186,26 +199,31 @@ def knn_search(
     broadcast_limit_bytes: int = BROADCAST_INDEX_BYTES,
     q_block: int = QUERY_BLOCK,
     i_block: int = ITEM_BLOCK,
+    metric: str = "ip",
 ) -> DataFrame:
-    """Top-``k`` items per query by inner product: (qid, rank, item_id, score).
+    """Top-``k`` items per query: (qid, rank, item_id, score).
 
-    ``queries`` has (qid, vec[, cell]) and ``items`` (item_id, vec[, cell]);
-    with ``by_cell`` a query only meets the items of its own cell.  Ranking is
-    by score rounded to 9 places, then item_id.
+    ``metric`` "ip" scores by inner product (cosine on normalised vectors);
+    "l2" by 1 / (1 + squared Euclidean distance).  ``queries`` has
+    (qid, vec[, cell]) and ``items`` (item_id, vec[, cell]); with ``by_cell`` a
+    query only meets the items of its own cell.  Ranking is by score rounded
+    to 9 places, then item_id.
     """
+    if metric not in ("ip", "l2"):
+        raise ValueError(f"unknown metric {metric!r}; expected 'ip' or 'l2'")
     spark = queries.sparkSession
     if by_cell:
         q = queries.select("qid", "vec", F.col("cell").alias("key"))
         i = items.select("item_id", "vec", F.col("cell").alias("key"))
-        local = _grid_search(q, i, k, dim, q_block, i_block)
+        local = _grid_search(q, i, k, dim, q_block, i_block, metric)
     else:
         n_items = items.count()
         if n_items * dim * 8 <= broadcast_limit_bytes:
-            local = _broadcast_search(spark, queries, items, k, dim)
+            local = _broadcast_search(spark, queries, items, k, dim, metric)
         else:
             q = queries.select("qid", "vec", F.lit(0).alias("key"))
             i = items.select("item_id", "vec", F.lit(0).alias("key"))
-            local = _grid_search(q, i, k, dim, q_block, i_block)
+            local = _grid_search(q, i, k, dim, q_block, i_block, metric)
     ranked = top_k(local, ["qid"], [round9(F.col("score")).desc(), F.col("item_id").asc()], k, "rank")
     return ranked.select("qid", F.col("rank").cast("int"), "item_id", "score")
 

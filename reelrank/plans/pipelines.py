@@ -21,12 +21,13 @@ from ..sources.ratings import load_ratings
 from ..sources.tables import read_table
 
 
-def build_feature_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def build_feature_tables(spark: SparkSession, root: str, out_dir: str | None = None, index_only: bool = False) -> DataFrame:
     """Ingest job: load users, catalog and ratings; write item statistics, user behaviour,
     item and user tower embeddings and the flat item index.
 
     Returns one row per written table with its row count and path.  Fails on an
-    empty catalog, since nothing downstream can be served without one.
+    empty catalog, since nothing downstream can be served without one.  With
+    ``index_only`` only the item embeddings and the index are rebuilt.
     """
     base = out_dir or job_dir(spark, "feature-tables")
     users_raw, movies, ratings_raw = (read_table(spark, root, t) for t in ("users", "movies", "ratings"))
@@ -47,6 +48,8 @@ def build_feature_tables(spark: SparkSession, root: str, out_dir: str | None = N
         "user_embeddings": user_emb,
         "item_index": item_emb.select("item_id", V.normalize(F.col("embedding")).alias("vec")),
     }
+    if index_only:
+        tables = {name: tables[name] for name in ("item_embeddings", "item_index")}
     rows = []
     for name, df in tables.items():
         path = f"{base}/{name}"

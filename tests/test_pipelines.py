@@ -57,3 +57,10 @@ def test_build_feature_tables_refuses_empty_catalog(spark):
     spark.read.parquet(os.path.join(src, "movies.parquet")).limit(0).toPandas().to_parquet(os.path.join(root, "movies.parquet"))
     with pytest.raises(ValueError):
         pipelines.build_feature_tables(spark, root, f"{root}/out")
+
+
+def test_build_feature_tables_index_only(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="reelrank-ingest-test-")
+    summary = {r.table for r in pipelines.build_feature_tables(spark, root, f"{out}/t", index_only=True).collect()}
+    assert summary == {"item_embeddings", "item_index"}

@@ -111,3 +111,20 @@ def test_feature_record_round_trip(spark):
     value_schema = users.drop("user_id").schema
     back = S.import_records(records, "user", "user_id", value_schema)
     assert users.exceptAll(back).count() == 0 and back.exceptAll(users).count() == 0
+
+
+def test_l2_search_equals_brute_force(spark):
+    queries, qm = _random_vectors(spark, 15, 6, 11, "qid")
+    items, im = _random_vectors(spark, 90, 6, 12, "item_id")
+    im = im * np.linspace(0.5, 2.0, len(im))[:, None]  # unnormalised items
+    items = spark.createDataFrame([(i + 1, [float(x) for x in im[i]]) for i in range(len(im))], "item_id long, vec array<double>")
+    d2 = ((qm[:, None, :] - im[None, :, :]) ** 2).sum(axis=2)
+    score = 1 / (1 + d2)
+    for kw in ({}, {"broadcast_limit_bytes": 0, "q_block": 4, "i_block": 20}):
+        got = {}
+        for r in V.knn_search(queries, items, 10, dim=6, metric="l2", **kw).collect():
+            got.setdefault(r.qid, []).append((r.rank, r.item_id, r.score))
+        for q, rows in got.items():
+            order = sorted(range(len(im)), key=lambda j: (-round(score[q - 1, j], 9), j + 1))[:10]
+            assert [i for _, i, _ in sorted(rows)] == [j + 1 for j in order]
+            assert np.allclose([s for _, _, s in sorted(rows)], [score[q - 1, j] for j in order])

@@ -159,3 +159,9 @@ def test_genre_candidates_exclude_seen_matches_full_scan(spark, light):
             want.add((u, rank, item))
     warm_users = {u for u, _, _ in want}
     assert {x for x in got if x[0] in warm_users} == want
+
+
+def test_swarm_advantages_with_sums(spark):
+    rows = [(5, 1, 0, 1.0, 0.0, False), (5, 2, 0, 3.0, 1.0, True)]
+    (row,) = trajectories.swarm_advantages(_steps(spark, rows), reward_agg="sum", value_agg="sum").collect()
+    assert (row.reward, row.value) == (4.0, 1.0) and row.advantage == pytest.approx(3.0)
