@@ -61,9 +61,10 @@ def popular_fallback(
 def request_user_features(requests: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Stored behaviour of the users behind valid requests; unknown users give no row."""
     from .features import user_behavior
+    from .lookups import lookup_features
 
     ub = user_behavior(users, ratings, movies).select("user_id", "total_views", "preferred_genres")
-    return valid_requests(requests).join(ub, "user_id", "inner").select(
+    return lookup_features(valid_requests(requests), ub, "user_id", "inner").select(
         "request_id", "user_id", "total_views", "preferred_genres"
     )
 
