@@ -323,9 +323,37 @@ def build_ivf_index(index: DataFrame, nlist: int = 100, seed: int = 42) -> tuple
     return assign_cells(index, centroids), centroids
 
 
-def knn_ivf(queries: DataFrame, ivf: DataFrame, centroids: list[list[float]], k: int = 100) -> DataFrame:
-    """Probe only each query's nearest cell; fewer than ``k`` rows when the cell is small."""
-    q = nearest_cells(queries.select("qid", "vec"), centroids).drop("centroid")
+def probe_cells(queries: DataFrame, centroids: list[list[float]], nprobe: int) -> DataFrame:
+    """(qid, vec, cell) for each query's ``nprobe`` cells of highest inner product (lower cell on ties)."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    cents = np.asarray(centroids, dtype=float)
+    dim = cents.shape[1]
+    n = min(nprobe, len(cents))
+    schema = StructType(list(queries.select("qid", "vec").schema.fields) + [StructField("cell", IntegerType())])
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            scores = _matrix(pdf["vec"], dim) @ cents.T
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+            yield pd.DataFrame({
+                "qid": np.repeat(pdf["qid"].to_numpy(), n),
+                "vec": [v for v in pdf["vec"] for _ in range(n)],
+                "cell": order.reshape(-1).astype("int32"),
+            })
+
+    return queries.select("qid", "vec").mapInPandas(run, schema)
+
+
+def knn_ivf(queries: DataFrame, ivf: DataFrame, centroids: list[list[float]], k: int = 100, nprobe: int = 1) -> DataFrame:
+    """Probe each query's ``nprobe`` nearest cells only; fewer than ``k`` rows when they are small.
+
+    Every item sits in exactly one cell, so the per-cell lists never overlap
+    and their merged top-k equals the exact search once every cell is probed.
+    """
+    q = probe_cells(queries, centroids, nprobe)
     return knn_search(q, ivf.select("item_id", "vec", "cell"), k, by_cell=True)
 
 

@@ -128,3 +128,31 @@ def test_l2_search_equals_brute_force(spark):
             order = sorted(range(len(im)), key=lambda j: (-round(score[q - 1, j], 9), j + 1))[:10]
             assert [i for _, i, _ in sorted(rows)] == [j + 1 for j in order]
             assert np.allclose([s for _, _, s in sorted(rows)], [score[q - 1, j] for j in order])
+
+
+@pytest.mark.parametrize("nprobe", [1, 3])
+def test_ivf_probing_cells(spark, nprobe):
+    queries, qm = _random_vectors(spark, 25, 8, 21, "qid")
+    items, im = _random_vectors(spark, 200, 8, 22, "item_id")
+    cents = V.learn_centroids(items, nlist=6)
+    ivf = V.assign_cells(items, cents)
+    c = np.array(cents)
+    cell_of = {r.item_id: r.cell for r in ivf.collect()}
+    got = {}
+    for r in V.knn_ivf(queries, ivf, cents, k=20, nprobe=nprobe).collect():
+        got.setdefault(r.qid, []).append((r.rank, r.item_id))
+    for q in range(1, 26):
+        probe = set(np.argsort(-(c @ qm[q - 1]), kind="stable")[:nprobe].tolist())
+        pool = [j for j in range(200) if cell_of[j + 1] in probe]
+        order = sorted(pool, key=lambda j: (-round(float(qm[q - 1] @ im[j]), 9), j + 1))[:20]
+        assert [i for _, i in sorted(got.get(q, []))] == [j + 1 for j in order]
+
+
+def test_ivf_probing_every_cell_equals_exact(spark):
+    queries, _ = _random_vectors(spark, 20, 8, 23, "qid")
+    items, _ = _random_vectors(spark, 150, 8, 24, "item_id")
+    cents = V.learn_centroids(items, nlist=7)
+    ivf = V.assign_cells(items, cents)
+    a = {(r.qid, r.rank, r.item_id) for r in V.knn_ivf(queries, ivf, cents, k=30, nprobe=len(cents)).collect()}
+    b = {(r.qid, r.rank, r.item_id) for r in V.knn_search(queries, items, 30, dim=8).collect()}
+    assert a == b
