@@ -249,9 +249,11 @@ def nearest_cells(df: DataFrame, centroids: list[list[float]], vec_col: str = "v
     """
     from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+    schema = StructType(list(df.schema.fields) + [StructField("cell", IntegerType()), StructField("centroid", ArrayType(DoubleType()))])
+    if not centroids:
+        return df.sparkSession.createDataFrame([], schema)
     cents = np.asarray(centroids, dtype=float)
     dim = cents.shape[1]
-    schema = StructType(list(df.schema.fields) + [StructField("cell", IntegerType()), StructField("centroid", ArrayType(DoubleType()))])
 
     def run(batches):
         for pdf in batches:
@@ -327,10 +329,12 @@ def probe_cells(queries: DataFrame, centroids: list[list[float]], nprobe: int) -
     """(qid, vec, cell) for each query's ``nprobe`` cells of highest inner product (lower cell on ties)."""
     from pyspark.sql.types import IntegerType, StructField, StructType
 
+    schema = StructType(list(queries.select("qid", "vec").schema.fields) + [StructField("cell", IntegerType())])
+    if not centroids:
+        return queries.sparkSession.createDataFrame([], schema)
     cents = np.asarray(centroids, dtype=float)
     dim = cents.shape[1]
     n = min(nprobe, len(cents))
-    schema = StructType(list(queries.select("qid", "vec").schema.fields) + [StructField("cell", IntegerType())])
 
     def run(batches):
         for pdf in batches:

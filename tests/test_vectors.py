@@ -156,3 +156,12 @@ def test_ivf_probing_every_cell_equals_exact(spark):
     a = {(r.qid, r.rank, r.item_id) for r in V.knn_ivf(queries, ivf, cents, k=30, nprobe=len(cents)).collect()}
     b = {(r.qid, r.rank, r.item_id) for r in V.knn_search(queries, items, 30, dim=8).collect()}
     assert a == b
+
+
+def test_empty_index(spark):
+    queries, _ = _random_vectors(spark, 5, 4, 31, "qid")
+    items = spark.createDataFrame([], "item_id long, vec array<double>")
+    assert V.knn_search(queries, items, 10, dim=4).count() == 0
+    ivf, cents = V.build_ivf_index(items)
+    assert cents == [] and ivf.count() == 0
+    assert V.knn_ivf(queries, ivf, cents, k=10).count() == 0
