@@ -87,3 +87,30 @@ def test_resolve_picks(spark, case):
             want.append((int(r.request_id), pos, item, title, genres, reason))
     got = [(r.request_id, r.pick_pos, r.item_id, r.title, r.genres, r.reason) for r in jobs.resolve_picks(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_payload_and_digest_agree_with_their_parts(spark, case):
+    import json
+
+    root, _ = case
+    valid = B.valid_requests(root)
+    ratings = B.load(root, "ratings")
+    clean = ratings[ratings.item_id.notna() & ratings.rating.notna()]
+    per_user = clean.groupby("user_id").size().to_dict()
+    digests = {r.request_id: (r.n_lines, r.digest) for r in jobs.history_digest(spark, root).collect()}
+    assert set(digests) == set(valid)
+    for rid, (uid, _) in valid.items():
+        n, text = digests[rid]
+        assert n == min(10, per_user.get(uid, 0))
+        assert (text.count("\n") + 1 == n) if n else text
+    movies = {int(r.item_id): (r.title, B.clean(r.genres)) for r in B.load(root, "movies").itertuples(index=False)}
+    merged = {}
+    for r in jobs.merge_candidates(spark, root).collect():
+        merged.setdefault(r.request_id, []).append((r.merge_rank, r.item_id, r.source, r.rating))
+    payloads = {r.request_id: (r.n_candidates, json.loads(r.payload)) for r in jobs.candidate_payload(spark, root).collect()}
+    assert set(payloads) == set(valid)
+    for rid, (n, doc) in payloads.items():
+        assert doc["profile"] == digests[rid][1] and doc["query"] == valid[rid][1]
+        want = [{"movie_id": i, "title": movies.get(i, (None, None))[0], "genres": movies.get(i, (None, None))[1],
+                 "source": s, "rating_hint": rt} for _, i, s, rt in sorted(merged.get(rid, []))]
+        assert n == len(want) and doc["candidates"] == want
