@@ -57,3 +57,10 @@ def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import read_table
 
     return E.arrival_lag(read_table(spark, root, "feed_events"))
+
+
+def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily impressions, clicks, ratings, active users and click-through rate by event time."""
+    from ..sources.tables import read_table
+
+    return E.daily_engagement(read_table(spark, root, "feed_events"))

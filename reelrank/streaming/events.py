@@ -185,3 +185,23 @@ def arrival_lag(raw: DataFrame, late_after_s: int = LATE_AFTER_SECONDS, accuracy
         F.max("lag_s").alias("max_lag_s"),
         F.avg((F.col("lag_s") > late_after_s).cast("double")).alias("late_share"),
     )
+
+
+def daily_engagement(raw: DataFrame) -> DataFrame:
+    """Per UTC day of event time: clean impressions, clicks and ratings, active users and click-through rate.
+
+    Replays count once; late events count on the day they happened.  The click-through
+    rate is clicks / impressions of the day, null for a day without impressions.
+    """
+    ev = normalize_events(raw).events
+    day = F.window("event_ts", "1 day")
+    agg = ev.groupBy(day.alias("w")).agg(
+        F.count_if(F.col("event_type") == "impression").alias("impressions"),
+        F.count_if(F.col("event_type") == "click").alias("clicks"),
+        F.count_if(F.col("event_type") == "rating").alias("ratings"),
+        F.countDistinct("user_id").alias("active_users"),
+    )
+    return agg.select(
+        F.to_date(F.col("w.start")).alias("day"), "impressions", "clicks", "ratings", "active_users",
+        F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions")).alias("ctr"),
+    )

@@ -53,6 +53,8 @@ def _norm(v, places: int):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(v.timestamp() * 1_000_000)
+    if isinstance(v, dt.date):
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
