@@ -154,3 +154,21 @@ def list_diversity(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFr
         F.size(F.array_distinct("all")) / mentions
     )
     return agg.select("user_id", F.col("n_items").cast("int"), diversity.alias("diversity"))
+
+
+def candidate_coverage(candidates: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row: users served, catalog size, distinct catalog items recommended to anyone,
+    their share of the catalog, and the mean list length per served user."""
+    n_catalog = movies.select("item_id").distinct().count()
+    in_catalog = candidates.join(movies.select("item_id").distinct(), "item_id", "left_semi")
+    per_user = candidates.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    served = per_user.agg(F.count(F.lit(1)).alias("users_served"), F.avg("_n").alias("mean_list_length"))
+    items = in_catalog.agg(F.countDistinct("item_id").alias("items_recommended"))
+    row_items = items.first()["items_recommended"]
+    return served.select(
+        "users_served",
+        F.lit(n_catalog).cast("bigint").alias("catalog_items"),
+        F.lit(row_items).cast("bigint").alias("items_recommended"),
+        (F.lit(row_items) / F.greatest(F.lit(n_catalog), F.lit(1))).cast("double").alias("coverage"),
+        F.coalesce(F.col("mean_list_length"), F.lit(0.0)).alias("mean_list_length"),
+    )
