@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
+# Spark runs one task per core already
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 # a blank between two characters that are no white space always separates two pre-tokens
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_SIGNS = ".,;:!?"
 _CACHE_WORDS = 1 << 20
 _CAREFUL = b"\0"
 
@@ -27,6 +33,9 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.edges = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin or end a word
+        self.edges[[i for token, i in vocabulary.items() if (token[:1] == "\u0120" if self.keeps_blanks else token.endswith("</w>"))]] = True
 
     @classmethod
     @lru_cache(maxsize=4)
@@ -35,11 +44,38 @@ class CachedTokenizer:
         return cls(path)
 
     def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words.
+
+        Letters make one pre-token and the signs behind them another, so those are learned apart.
+        """
         if len(self.words) > _CACHE_WORDS:
             self.words.clear()
-        words = list(words)
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
+        known, letters, others, joined = self.words, set(), [], []
+        for word in words:
+            core = word.rstrip(_SIGNS)
+            if not (core[1:] if self.keeps_blanks and core[:1] == " " else core).isalpha() or self.keeps_blanks and core[0] != " ":
+                others.append(word)
+                continue
+            if core not in known:
+                letters.add(core)
+            if len(core) < len(word):
+                joined.append((word, core, word[len(core):]))
+        others += {signs for _, _, signs in joined if signs not in known}
+        known.update(zip(letters, self._encode_letters(list(letters))))
+        known.update(zip(others, self._encode(others)))
+        known.update([(word, known[core] + known[signs]) for word, core, signs in joined])
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode words of letters as one text, which is faster, and cut its ids at the words' edges."""
+        ids = self._encode([("" if self.keeps_blanks else " ").join(words)])[0]
+        edges = np.flatnonzero(self.edges[np.frombuffer(ids, "<u4")]) * 4
+        if len(edges) != len(words):
+            return self._encode(words)
+        starts = edges if self.keeps_blanks else np.concatenate(([0], edges[:-1] + 4))
+        return [ids[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)])]
 
     def _alone(self, word: str | bytes) -> bool:
         """Whether the word has the same ids in any text; white space before a blank depends on what follows."""
@@ -48,7 +84,7 @@ class CachedTokenizer:
     def _careful(self, text: str) -> bytes:
         first, *rest = _BETWEEN_WORDS.split(text)
         parts = [first, *(" " + w for w in rest)]
-        return b"".join(array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+        return b"".join(self._encode(parts))
 
     def encode_texts(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
