@@ -33,16 +33,32 @@ def _slice_json(text: str | None, open_ch: str, close_ch: str):
         return None
     try:
         return json.loads(text[start : end + 1])
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
 
 
+def _compact(value) -> str:
+    """The JSON text of a decoded value; half a surrogate pair stays an escape, which every reader accepts."""
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=not _encodable(value))
+
+
+def _encodable(value) -> bool:
+    try:
+        json.dumps(value, ensure_ascii=False).encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def phrases_from_reply(text: str | None) -> list[str] | None:
     """Search phrases of an expansion reply, or None when it holds no non-empty array."""
     value = _slice_json(text, "[", "]")
     if not isinstance(value, list) or not value:
         return None
-    return [v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False) for v in value]
+    try:
+        return [v if isinstance(v, str) else _compact(v) for v in value]
+    except RecursionError:  # nested too deeply to write again
+        return None
 
 
 def item_id_of(value) -> int | None:
@@ -57,9 +73,10 @@ def item_id_of(value) -> int | None:
         out = math.trunc(value)
     elif isinstance(value, str):
         s = value.strip()
-        if not _INT_TEXT.fullmatch(s):
+        digits = s.lstrip("+-0") or "0"
+        if not _INT_TEXT.fullmatch(s) or len(digits) > 19:  # longer ones are out of range
             return None
-        out = int(s)
+        out = -int(digits) if s.startswith("-") else int(digits)
     else:
         return None
     return out if _LONG_MIN <= out <= _LONG_MAX else None
@@ -84,7 +101,10 @@ def picks_from_reply(text: str | None) -> list[dict]:
         if reason is None:
             reason = ""
         elif not isinstance(reason, str):
-            reason = json.dumps(reason, separators=(",", ":"), ensure_ascii=False)
+            try:
+                reason = _compact(reason)
+            except RecursionError:
+                return []
         out.append({"pick_pos": pos, "item_id": item, "reason": reason})
     return out
 
@@ -93,14 +113,14 @@ def picks_from_reply(text: str | None) -> list[dict]:
 def _phrases_json(texts: pd.Series) -> pd.Series:
     def one(t):
         p = phrases_from_reply(t)
-        return None if p is None else json.dumps(p, ensure_ascii=False)
+        return None if p is None else json.dumps(p)
 
     return texts.map(one)
 
 
 @pandas_udf(StringType())
 def _picks_json(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: json.dumps(picks_from_reply(t), ensure_ascii=False))
+    return texts.map(lambda t: json.dumps(picks_from_reply(t)))
 
 
 def reply_phrases(reply: Column) -> Column:

@@ -150,12 +150,12 @@ def plan_next_action(runs: DataFrame, goals: DataFrame) -> DataFrame:
 
     bootstrap (no earlier run), repair (it violated a constraint), expand (it
     reached shadow or canary) or search_nearby (rejected without violations).
-    The running best is a range-partitioned scan, so a goal holding most of
-    the runs is still spread over many tasks.
+    The running best is kept per iteration and hour and carried on between
+    them, so a goal holding most of the runs is still spread over many tasks.
     """
     gated = _with_stage(score_runs(runs, goals).scored)
     f = best_before(
-        gated, "goal_id", ["iteration", "started_at", "run_id"], _rank_key(),
+        gated, "goal_id", [F.col("iteration"), F.date_trunc("hour", "started_at")], ["iteration", "started_at", "run_id"], _rank_key(),
         F.struct("run_id", F.size("violations").alias("nv"), "stage"), "p",
     ).select("run_id", "goal_id", "p")
     action = (

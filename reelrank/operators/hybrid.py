@@ -117,7 +117,8 @@ def resolve_picks(replies: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _history_line(title: Column, genres: Column, rating: Column) -> Column:
-    shown = F.coalesce(title, F.lit("unknown"))
+    # a line break inside a title would add a line to the digest
+    shown = F.regexp_replace(F.coalesce(title, F.lit("unknown")), r"[\r\n]+", " ")
     g = F.array_join(F.coalesce(genres, F.array().cast("array<string>")), ", ")
     return F.concat(shown, F.lit(" ["), g, F.lit("] rated "), F.format_number(rating, 1))
 

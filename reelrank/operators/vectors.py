@@ -36,6 +36,18 @@ def stored_vectors(store: DataFrame, entity: str) -> DataFrame:
     return store.where(F.col("entity") == entity).select(F.col("entity_id").alias("id"), "embedding")
 
 
+def user_vectors(store: DataFrame, ratings: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """(id, embedding) of users: the stored vector, else the mean stored vector of the items they rated.
+
+    The mean is ``dim`` plain averages, so heavy users are summed up before the shuffle.
+    """
+    stored = stored_vectors(store, "user")
+    items = stored_vectors(store, "item").select(F.col("id").alias("item_id"), "embedding")
+    rated = ratings.join(stored.select(F.col("id").alias("user_id")), "user_id", "left_anti").join(items, "item_id")
+    means = rated.groupBy(F.col("user_id").alias("id")).agg(*[F.avg(F.col("embedding")[i]).alias(f"x{i}") for i in range(dim)])
+    return stored.unionByName(means.select("id", F.array(*[f"x{i}" for i in range(dim)]).alias("embedding")))
+
+
 def build_vector_index(store: DataFrame) -> DataFrame:
     """Flat cosine index: every stored item vector, L2-normalised (a zero vector stays zero)."""
     return store.where(F.col("entity") == "item").select(
@@ -238,9 +250,6 @@ def knn_exact(store: DataFrame, k: int = 100, **kw) -> DataFrame:
 # ------------------------------------------------------------------ IVF
 
 
-LOCAL_KMEANS_MAX_VECTORS = 200_000  # below this the training vectors (<= 51 MB at 32 dims) fit one process
-
-
 def nearest_cells(df: DataFrame, centroids: list[list[float]], vec_col: str = "vec") -> DataFrame:
     """Add ``cell`` (highest inner product with a centroid, lower cell on ties) and its ``centroid``.
 
@@ -267,51 +276,19 @@ def nearest_cells(df: DataFrame, centroids: list[list[float]], vec_col: str = "v
     return df.mapInPandas(run, schema)
 
 
-def _local_kmeans(x: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
-    """Lloyd's k-means with k-means++ seeding; deterministic for a given seed and row order."""
-    rng = np.random.default_rng(seed)
-    n = x.shape[0]
-    cents = [x[rng.integers(n)]]
-    d2 = ((x - cents[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = int(rng.choice(n, p=d2 / total)) if total > 0 else int(rng.integers(n))
-        cents.append(x[idx])
-        d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
-    c = np.array(cents)
-    for _ in range(max_iter):
-        dist = (x * x).sum(1)[:, None] - 2 * x @ c.T + (c * c).sum(1)[None, :]
-        assign = np.argmin(dist, axis=1)
-        new = c.copy()
-        for j in range(k):
-            members = x[assign == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
-        if np.allclose(new, c):
-            break
-        c = new
-    return c
-
-
-def learn_centroids(index: DataFrame, nlist: int = 100, seed: int = 42, max_iter: int = 20,
-                    local_max: int = LOCAL_KMEANS_MAX_VECTORS) -> list[list[float]]:
-    """k-means centroids over the index vectors; ``nlist`` is capped by the number of vectors.
-
-    An index of at most ``local_max`` vectors (counted first) is clustered in one
-    process; a larger one with MLlib's distributed k-means.
-    """
-    n = index.count()
-    if n == 0:
-        return []
-    k = max(1, min(nlist, n))
-    if n <= local_max:
-        pdf = index.select("item_id", "vec").toPandas().sort_values("item_id")
-        return _local_kmeans(_matrix(pdf["vec"], len(pdf["vec"].iloc[0])), k, seed, max_iter).tolist()
+def learn_centroids(index: DataFrame, nlist: int = 100, seed: int = 42, max_iter: int = 20) -> list[list[float]]:
+    """k-means centroids over all index vectors; ``nlist`` is capped by the number of vectors."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
-    data = index.select(array_to_vector("vec").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||").fit(data)
+    n = index.count()
+    if n == 0:
+        return []
+    data = index.orderBy("item_id").select(array_to_vector("vec").alias("features"))
+    if n == 1 or nlist == 1:
+        return [list(map(float, data.groupBy().agg(Summarizer.mean(F.col("features")).alias("m")).first().m))]
+    model = KMeans(k=min(nlist, n), seed=seed, maxIter=max_iter, initMode="k-means||").fit(data)
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
@@ -395,8 +372,7 @@ def pair_similarity(pairs: DataFrame, store: DataFrame) -> DataFrame:
 
 def split_at(updates: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Rows before ``cutoff`` (the current state) and rows from it on (the updates)."""
-    micros = int(cutoff.timestamp() * 1_000_000)
-    before = F.unix_micros("updated_at") < F.lit(micros)
+    before = F.col("updated_at") < F.lit(cutoff)  # compared as it is stored, so the filter reaches the scan
     return updates.where(before), updates.where(~before)
 
 

@@ -31,13 +31,17 @@ def rollout_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_experiment(spark: SparkSession, root: str) -> DataFrame:
-    """The best run of every goal."""
-    return X.best_experiment(*_runs_goals(spark, root))
+    """The best run of every goal; unknown goals quarantined."""
+    runs, goals = _runs_goals(spark, root)
+    _quarantine(spark, X.score_runs(runs, goals), "best-experiment")
+    return X.best_experiment(runs, goals)
 
 
 def plan_next_action(spark: SparkSession, root: str) -> DataFrame:
-    """The planner's next action for every run."""
-    return X.plan_next_action(*_runs_goals(spark, root))
+    """The planner's next action for every run; unknown goals quarantined."""
+    runs, goals = _runs_goals(spark, root)
+    _quarantine(spark, X.score_runs(runs, goals), "plan-next-action")
+    return X.plan_next_action(runs, goals)
 
 
 def trajectory_advantages(spark: SparkSession, root: str) -> DataFrame:

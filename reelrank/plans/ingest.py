@@ -9,7 +9,7 @@ from ..sources.catalog import load_catalog as _load_catalog
 from ..sources.catalog import load_users as _load_users
 from ..sources.ratings import load_ratings as _load_ratings
 from ..sources.ratings import prepare_dataset as _prepare_dataset
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -37,6 +37,6 @@ def load_users(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Catalog, ratings and one default user per rater, written as headed CSV files."""
-    return _prepare_dataset(
-        read_table(spark, root, "movies"), read_table(spark, root, "ratings"), job_dir(spark, "prepared-dataset")
-    )
+    # read with the files' own schemas: a declared one would fill a missing column with nulls
+    movies, ratings = (spark.read.parquet(table_path(root, name)) for name in ("movies", "ratings"))
+    return _prepare_dataset(movies, ratings, job_dir(spark, "prepared-dataset"))

@@ -58,15 +58,21 @@ def build_feature_tables(spark: SparkSession, root: str, out_dir: str | None = N
     return spark.createDataFrame(rows, "table string, n_rows bigint, path string")
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 POPULAR_REASON = "Popular with other viewers"
 
 
 def recommend_vector(spark: SparkSession, root: str, recall_k: int = 100, k: int = 10) -> DataFrame:
     """The vector recommender for every valid request.
 
-    Cold requests (unknown user or no ratings) and users without a stored
-    embedding get the ``k`` most-rated items with score 0.5.  Others: stored
-    user vector -> ``recall_k`` nearest stored item vectors -> click-model
+    Cold requests (unknown user or no ratings) get the ``k`` most-rated items
+    with score 0.5, as do the few users for whom no vector can be found.
+    Others: stored user vector, or else the mean of the stored vectors of the
+    items they rated, which lie in the same space -> ``recall_k`` nearest stored item vectors -> click-model
     probability over the ranking features -> best ``k``, with the predicted
     click-through rate as the reason.
     """
@@ -74,13 +80,15 @@ def recommend_vector(spark: SparkSession, root: str, recall_k: int = 100, k: int
     store = S.latest_vectors(read_table(spark, root, "vector_updates"))
     model = load_dense(read_table(spark, root, "ranker_params"))
     flags = cold_start_users(requests, users, ratings)
-    user_vecs = V.stored_vectors(store, "user").select(F.col("id").alias("user_id"), F.lit(True).alias("_has_vec"))
+    warm_users = flags.where(~F.col("is_cold_start")).select("user_id").distinct()
+    vectors = _written(V.user_vectors(store, ratings.join(warm_users, "user_id", "left_semi")), f"{job_dir(spark, 'user-vectors')}/vectors")
+    user_vecs = vectors.select(F.col("id").alias("user_id"), F.lit(True).alias("_has_vec"))
     flagged = flags.join(user_vecs, "user_id", "left")
     served = flagged.where(~F.col("is_cold_start") & F.col("_has_vec").isNotNull())
     fallback = flagged.join(served.select("request_id"), "request_id", "left_anti")
 
     queries = (
-        V.stored_vectors(store, "user")
+        vectors
         .join(served.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
         .select(F.col("id").alias("qid"), V.normalize(F.col("embedding")).alias("vec"))
     )

@@ -15,9 +15,9 @@ from ..streaming import events as E
 from ..streaming import jobs as S
 
 
-def _features(spark: SparkSession, root: str) -> S.FeatureRun:
+def _features(spark: SparkSession, root: str, table: str) -> S.FeatureRun:
     base = job_dir(spark, "online-features")
-    return S.run_feature_stream(stream_table(spark, root, "feed_events"), base, f"{base}/_checkpoint")
+    return S.run_feature_stream(stream_table(spark, root, "feed_events"), base, f"{base}/_checkpoint", tables=(table,))
 
 
 def normalize_events(spark: SparkSession, root: str) -> DataFrame:
@@ -28,22 +28,22 @@ def normalize_events(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_recent_items(spark: SparkSession, root: str) -> DataFrame:
     """Each user's last thousand impressed items in event-time order."""
-    return E.recent_items(_features(spark, root).users)
+    return E.recent_items(_features(spark, root, "users").users)
 
 
 def stream_item_ctr(spark: SparkSession, root: str) -> DataFrame:
     """Running views, clicks and click-through rate per item."""
-    return E.item_ctr(_features(spark, root).items)
+    return E.item_ctr(_features(spark, root, "items").items)
 
 
 def stream_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running rating-event count and last rating time per user."""
-    return E.rating_counts(_features(spark, root).users)
+    return E.rating_counts(_features(spark, root, "users").users)
 
 
 def stream_feature_sink(spark: SparkSession, root: str) -> DataFrame:
     """The online user feature table after the whole event stream."""
-    return E.user_features(_features(spark, root).users)
+    return E.user_features(_features(spark, root, "users").users)
 
 
 def stream_embedding_updates(spark: SparkSession, root: str) -> DataFrame:

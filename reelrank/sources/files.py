@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import release_year, split_genres
 from .catalog import load_catalog
 
 _NEVER = "\u0001"  # a separator that never occurs, so each line arrives as one column
@@ -148,8 +149,7 @@ def read_csv_movies(spark: SparkSession, path: str) -> DataFrame:
         (genres if genres is not None else F.lit(None).cast("string")).alias("genres"),
         (year.try_cast("int") if year is not None else F.lit(None).cast("int")).alias("_year"),
     ).where(F.col("item_id").isNotNull())
-    parsed = load_catalog(base.select("item_id", "title", "genres"))
-    years = base.select("item_id", "_year")
-    return parsed.join(years, "item_id").select(
-        "item_id", "title", "genres", F.coalesce(F.col("_year"), F.col("release_year")).alias("release_year")
+    return base.select(
+        "item_id", "title", split_genres(F.col("genres")).alias("genres"),
+        F.coalesce(F.col("_year"), release_year(F.col("title"))).alias("release_year"),
     )

@@ -29,3 +29,10 @@ def complete_subfolders(base: str, prefix: str) -> list[str]:
             if fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
                 names.append(info.base_name)
     return sorted(names)
+
+
+def folder_exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, inner = fs_for(path)
+    return fs.get_file_info(inner).type == pafs.FileType.Directory

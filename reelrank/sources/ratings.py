@@ -159,7 +159,8 @@ def prepare_dataset(movies: DataFrame, ratings: DataFrame, out_dir: str) -> Data
     """Check required columns, write catalog, ratings and default users as headed CSV.
 
     Fails before writing anything when a required column is missing, and
-    refuses to write into folders that already exist.  Every
+    refuses to write into folders that already exist.  Quotes and outer
+    blanks survive a round trip through this library's CSV readers.  Every
     distinct non-null rater becomes a user (M, 25, 'other', '00000').
     """
     for name, df, required in (("movies", movies, MOVIE_REQUIRED), ("ratings", ratings, RATING_REQUIRED)):
@@ -179,7 +180,7 @@ def prepare_dataset(movies: DataFrame, ratings: DataFrame, out_dir: str) -> Data
         )
     )
     base = out_dir.rstrip("/")
-    movies.select(*MOVIE_REQUIRED).write.mode("errorifexists").option("header", True).csv(f"{base}/movies")
-    ratings.select(*RATING_REQUIRED).write.mode("errorifexists").option("header", True).csv(f"{base}/ratings")
-    users.write.mode("errorifexists").option("header", True).csv(f"{base}/users")
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name, df in (("movies", movies.select(*MOVIE_REQUIRED)), ("ratings", ratings.select(*RATING_REQUIRED)), ("users", users)):
+        df.write.mode("errorifexists").options(**exact).csv(f"{base}/{name}")
     return users

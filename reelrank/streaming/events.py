@@ -19,7 +19,6 @@ from ..functions.columns import trim_ws
 EVENT_TYPES = ("impression", "click", "rating")
 RECENT_N = 1000
 NO_VIEW_CTR = 0.05
-REPLAY_HORIZON = "1 day"  # how long after ingestion a replayed delivery may still arrive
 EVENT_COLUMNS = ["event_id", "event_type", "user_id", "item_id", "rating", "event_ts"]
 
 
@@ -40,13 +39,10 @@ def _reason() -> tuple[Column, Column]:
     return kind, reason
 
 
-def normalize_events(raw: DataFrame, horizon: str = REPLAY_HORIZON) -> Normalized:
-    """Clean impression, click and rating events, one per event_id, and the rows set aside.
+def tag_events(raw: DataFrame) -> Normalized:
+    """Clean impression, click and rating events, replays included, and the rows set aside.
 
-    On a stream, replays are dropped with state bounded by ``horizon`` of
-    ingestion time: a replay repeats the original row, ingestion time
-    included, so it either meets the kept id in state or arrives behind the
-    watermark and is dropped as late.
+    Works on streams too; ``ingested_at`` stays with the events, so a sink can tell replays apart.
     """
     kind, reason = _reason()
     tagged = raw.withColumn("_kind", kind).withColumn("_reason", reason)
@@ -54,12 +50,14 @@ def normalize_events(raw: DataFrame, horizon: str = REPLAY_HORIZON) -> Normalize
         "event_id", F.col("_kind").alias("event_type"), "user_id", "item_id",
         F.when(F.col("_kind") == "rating", F.col("rating")).alias("rating"), "event_ts", "ingested_at",
     )
-    if raw.isStreaming:
-        clean = clean.withWatermark("ingested_at", horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        clean = clean.dropDuplicates(["event_id"])
     quarantined = tagged.where(F.col("_reason").isNotNull()).select(*raw.columns, F.col("_reason").alias("reason"))
-    return Normalized(clean.select(*EVENT_COLUMNS), quarantined)
+    return Normalized(clean, quarantined)
+
+
+def normalize_events(raw: DataFrame) -> Normalized:
+    """Clean events of a static table, one per event_id, and the rows set aside."""
+    tagged = tag_events(raw)
+    return Normalized(tagged.events.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS), tagged.quarantined)
 
 
 BUFFER_TYPE = "array<struct<ts:bigint,event_id:bigint,item_id:bigint>>"

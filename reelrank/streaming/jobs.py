@@ -10,6 +10,7 @@ is retried on restart.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import is_valid_vector, normalize
 from ..sources.store import EMBEDDING_DIM, STORE_COLUMNS, latest_vectors
+from ..sources.folders import complete_subfolders
 from . import events as E
 from .bucketed import BucketedTable
+from .replays import SeenEvents
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -37,16 +40,20 @@ def _run(writer, available_now: bool = True, timeout_s: float | None = None):
 class FeatureSink:
     """foreachBatch sink folding clean events into the user and item feature tables.
 
+    Replayed deliveries are set aside first.  ``tables`` names the tables to keep, users or items or both.
     ``extra_handlers`` run on every batch after the built-in view, click and
     rating handlers; an exception in any handler fails the batch.
     """
 
-    def __init__(self, spark: SparkSession, base: str, n: int = E.RECENT_N, extra_handlers: Sequence[Handler] = ()):
+    def __init__(self, spark: SparkSession, base: str, n: int = E.RECENT_N, extra_handlers: Sequence[Handler] = (),
+                 tables: Sequence[str] = ("users", "items")):
         self.spark = spark
+        self.tables = tuple(tables)
         self.base = base.rstrip("/")
         self.n = n
         self.users = BucketedTable(spark, f"{self.base}/users", ["user_id"])
         self.items = BucketedTable(spark, f"{self.base}/items", ["item_id"])
+        self.seen = SeenEvents(spark, f"{self.base}/seen")
         self.extra_handlers = list(extra_handlers)
 
     def _fold(self, table: BucketedTable, delta: DataFrame, merge, batch_id: int) -> None:
@@ -56,17 +63,19 @@ class FeatureSink:
             table.publish(merge(old, delta), batch_id, touched)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = self.seen.split(batch, batch_id).events.persist()
         try:
             n_events = batch.count()
             if n_events:
-                # a batch that only moved the watermark leaves the tables as they are
-                users = E.user_deltas(batch, self.n).persist()
-                items = E.item_deltas(batch).persist()
-                self._fold(self.users, users, lambda old, d: E.merge_users(old, d, self.n), batch_id)
-                self._fold(self.items, items, E.merge_items, batch_id)
-                users.unpersist()
-                items.unpersist()
+                if "users" in self.tables:
+                    users = E.user_deltas(batch, self.n).persist()
+                    self._fold(self.users, users, lambda old, d: E.merge_users(old, d, self.n), batch_id)
+                    users.unpersist()
+                if "items" in self.tables:
+                    items = E.item_deltas(batch).persist()
+                    self._fold(self.items, items, E.merge_items, batch_id)
+                    items.unpersist()
+                self.seen.remember(batch, batch_id)
             for handler in self.extra_handlers:
                 handler(batch, batch_id)
             now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -97,11 +106,11 @@ class FeatureRun:
 
 
 def run_feature_stream(raw_stream: DataFrame, base: str, checkpoint: str, n: int = E.RECENT_N,
-                       extra_handlers: Sequence[Handler] = (), horizon: str = E.REPLAY_HORIZON) -> FeatureRun:
+                       extra_handlers: Sequence[Handler] = (), tables: Sequence[str] = ("users", "items")) -> FeatureRun:
     """Process everything available in ``raw_stream`` and return the published tables."""
     spark = raw_stream.sparkSession
-    sink = FeatureSink(spark, base, n, extra_handlers)
-    clean = E.normalize_events(raw_stream, horizon).events
+    sink = FeatureSink(spark, base, n, extra_handlers, tables)
+    clean = E.tag_events(raw_stream).events
     _run(clean.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append"))
     users = sink.users.read()
     items = sink.items.read()
@@ -119,18 +128,41 @@ class NormalizeRun:
     quarantined: DataFrame
 
 
-def run_normalize_stream(raw_stream: DataFrame, base: str, horizon: str = E.REPLAY_HORIZON) -> NormalizeRun:
-    """Write clean events and set-aside rows to two exactly-once file sinks."""
+def run_normalize_stream(raw_stream: DataFrame, base: str) -> NormalizeRun:
+    """Write clean events, one per event_id, and the rows set aside with a reason, replays among them.
+
+    Every batch writes folders of its own, named by its number.  A batch that is repeated after a
+    failure writes new ones, and only its last complete folder is read.
+    """
     spark = raw_stream.sparkSession
-    norm = E.normalize_events(raw_stream, horizon)
-    _run(norm.events.writeStream.format("parquet").option("path", f"{base}/events")
-         .option("checkpointLocation", f"{base}/_checkpoints/events").outputMode("append"))
-    _run(norm.quarantined.writeStream.format("parquet").option("path", f"{base}/quarantine")
-         .option("checkpointLocation", f"{base}/_checkpoints/quarantine").outputMode("append"))
-    return NormalizeRun(
-        spark.read.schema(norm.events.schema).parquet(f"{base}/events"),
-        spark.read.schema(norm.quarantined.schema).parquet(f"{base}/quarantine"),
-    )
+    seen = SeenEvents(spark, f"{base}/seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tagged = E.tag_events(batch)
+            split = seen.split(tagged.events, batch_id)
+            new = split.events.persist()
+            attempt = f"{batch_id:012d}-{time.time_ns():020d}"
+            set_aside = tagged.quarantined.unionByName(split.quarantined)
+            new.drop("day").write.mode("errorifexists").parquet(f"{base}/events/batch-{attempt}")
+            set_aside.write.mode("errorifexists").parquet(f"{base}/quarantine/batch-{attempt}")
+            seen.remember(new, batch_id)
+            new.unpersist()
+        finally:
+            batch.unpersist()
+
+    _run(raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/_checkpoints/events"))
+    raw = spark.createDataFrame([], raw_stream.schema)
+    empty = E.tag_events(raw)
+    schemas = {"events": empty.events.select(*E.EVENT_COLUMNS).schema, "quarantine": empty.quarantined.schema}
+
+    def read(name: str) -> DataFrame:
+        last = {f.split("-")[1]: f for f in complete_subfolders(f"{base}/{name}", "batch-")}
+        reader = spark.read.schema(schemas[name])
+        return reader.parquet(*[f"{base}/{name}/{f}" for f in last.values()]) if last else spark.createDataFrame([], schemas[name])
+
+    return NormalizeRun(read("events"), read("quarantine"))
 
 
 class EmbeddingSink:

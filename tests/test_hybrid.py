@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from reelrank.functions.replies import item_id_of, phrases_from_reply, picks_from_reply
 from reelrank.operators import hybrid
 from reelrank.plans import hybrid as jobs
@@ -94,3 +96,16 @@ def test_latest_null_pick_reply_falls_back_to_merge(spark):
                                    "request_id long, merge_rank int, item_id long, source string, rating double, score double")
     rows = hybrid.final_picks(req, replies, merged, movies).collect()
     assert [(r.item_id, r.title, r.source) for r in rows] == [(100, "Hundred", "merge")]
+
+
+def test_odd_replies_do_not_stop_the_job(spark):
+    """Made-up replies: half an emoji escape, an endless id, very deep nesting."""
+    from reelrank.functions.replies import reply_phrases, reply_picks
+
+    deep = "[" * 100_000 + "]" * 100_000
+    rows = [('["caf\\ud83d", {"a": "\\ud83d"}]',), ('{"recommendations": [{"movie_id": "' + "9" * 5000 + '"}, {"movie_id": "-007"}]}',), (deep,),
+            ('{"recommendations": [{"movie_id": 5, "reason": ' + deep + "}]}",)]
+    got = spark.createDataFrame(rows, "reply string").select(reply_phrases(F.col("reply")).alias("p"), reply_picks(F.col("reply")).alias("k")).collect()
+    assert len(got[0].p) == 2 and got[0].p[0].startswith("caf")
+    assert [k.item_id for k in got[1].k] == [-7]
+    assert got[2].p is None and got[2].k == [] and got[3].k == []

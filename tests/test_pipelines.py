@@ -64,3 +64,13 @@ def test_build_feature_tables_index_only(spark):
     out = tempfile.mkdtemp(prefix="reelrank-ingest-test-")
     summary = {r.table for r in pipelines.build_feature_tables(spark, root, f"{out}/t", index_only=True).collect()}
     assert summary == {"item_embeddings", "item_index"}
+
+
+def test_warm_requests_are_searched(spark, mid_root):
+    """Every warm user with a vector or a rated item that has one gets ranked items, not the popular list."""
+    from reelrank.plans import pipelines
+
+    served = pipelines.recommend_vector(spark, mid_root).select("request_id", "is_cold_start", "reason").distinct()
+    warm = served.where("not is_cold_start")
+    popular = warm.where(warm.reason == pipelines.POPULAR_REASON).select("request_id").distinct().count()
+    assert popular <= 0.02 * warm.select("request_id").distinct().count()

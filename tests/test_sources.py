@@ -106,3 +106,23 @@ def test_read_csv_users_and_movies_defaults(spark, folder):
         fh.write("movie_id,year\n7,1960\n")
     (m,) = read_csv_movies(spark, os.path.join(folder, "movies2.csv")).collect()
     assert (m.title, m.release_year, m.genres) == ("Movie 7", 1960, [])
+
+
+def test_prepared_titles_survive_the_csv_reader(spark, folder):
+    from reelrank.sources.files import read_csv_movies
+
+    rows = [(1, "  Falcon (1997) ", "Drama"), (2, 'The "Big" One, (2001)', "A|B"), (2, 'The "Big" One, (2001)', "A|B"), (3, "Back\\slash", "")]
+    ratings = spark.createDataFrame([(1, 1, 4.0, 5)], SCHEMAS["ratings"])
+    out = os.path.join(folder, "exact")
+    prepare_dataset(spark.createDataFrame(rows, SCHEMAS["movies"]), ratings, out)
+    back = read_csv_movies(spark, os.path.join(out, "movies")).collect()
+    assert sorted((r.item_id, r.title) for r in back) == sorted((i, t) for i, t, _ in rows)
+
+
+def test_missing_column_stops_the_job(spark, folder):
+    from reelrank.plans import ingest
+
+    spark.createDataFrame([(1, "A", "Drama")], SCHEMAS["movies"]).write.parquet(os.path.join(folder, "movies.parquet"))
+    spark.createDataFrame([(1, 1, 4.0)], "user_id long, item_id long, rating double").write.parquet(os.path.join(folder, "ratings.parquet"))
+    with pytest.raises(ValueError):
+        ingest.prepare_dataset(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -61,6 +62,26 @@ def test_feature_stream_with_restart_and_failed_batch(spark, work):
     assert report.events_processed == duckdb_rows(reference_sql("normalize_events"), root).shape[0]
 
 
+def test_files_in_any_order_give_the_same_state(spark, work):
+    """Daily files, days apart, delivered backwards: nothing is dropped for being old, replays count once."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pq.read_table(os.path.join(root, "feed_events.parquet"))
+    days = table["ingested_at"].to_pandas().dt.floor("D")
+    src = os.path.join(work, "src", "feed_events.parquet")
+    os.makedirs(src)
+    for i, day in enumerate(sorted(days.dropna().unique(), reverse=True)):
+        part = table.filter(pa.array(days == day))
+        part = part if i % 2 else pa.concat_tables([part, part.slice(0, 20)])
+        path = os.path.join(src, f"part-{i:04d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i * 60,) * 2)
+    stream = stream_table(spark, os.path.join(work, "src"), "feed_events", max_files_per_trigger=4)
+    run = S.run_normalize_stream(stream, os.path.join(work, "out"))
+    assert_same_rows(run.events, duckdb_rows(reference_sql("normalize_events"), root))
+    assert run.events.count() + run.quarantined.count() == spark.read.parquet(src).count()
+    assert run.quarantined.where("reason = 'replay'").count() > 0
+
+
 def test_small_recent_buffer_keeps_newest(spark, work):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     src = os.path.join(work, "src")

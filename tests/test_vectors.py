@@ -53,12 +53,11 @@ def test_ivf_with_one_cell_equals_exact(spark):
     assert a == b
 
 
-@pytest.mark.parametrize("local_max", [200_000, 0])
-def test_ivf_laws(spark, local_max):
+def test_ivf_laws(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     store = jobs.embedding_store(spark, root)
     index = V.build_vector_index(store)
-    cents = V.learn_centroids(index, nlist=10, local_max=local_max)
+    cents = V.learn_centroids(index, nlist=10)
     ivf = V.assign_cells(index, cents)
     rows = ivf.collect()
     assert len(rows) == index.count() == len({r.item_id for r in rows})

@@ -104,8 +104,8 @@ def test_reward_and_gate(spark):
     assert plan[1] == ("bootstrap", None) and plan[2] == ("expand", 1)
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 16])
-def test_best_before_matches_plain_scan(spark, ranges):
+@pytest.mark.parametrize("length", [1, 300, 10**9])
+def test_best_before_matches_plain_scan(spark, length):
     import random
 
     from pyspark.sql import functions as F
@@ -114,10 +114,10 @@ def test_best_before_matches_plain_scan(spark, ranges):
 
     rnd = random.Random(7)
     # one hot group with most rows, a few small ones, tied scores
-    rows = [(0 if i % 5 else rnd.randint(1, 4), i, float(rnd.randint(0, 20))) for i in range(400)]
-    df = spark.createDataFrame(rows, "g long, pos long, score double")
+    rows = [(0 if i % 5 else rnd.randint(1, 4), i, float(rnd.randint(0, 20))) for i in range(24_000)]
+    df = spark.createDataFrame(rows, "g long, pos long, score double").repartition(7)
     key = F.struct(F.col("score"), (-F.col("pos")).alias("p"))
-    out = best_before(df, "g", ["pos"], key, F.col("pos"), "best", ranges=ranges)
+    out = best_before(df, "g", [F.floor(F.col("pos") / length)], ["pos"], key, F.col("pos"), "best")
     got = {(r.g, r.pos): r.best for r in out.collect()}
     want = {}
     best = {}
