@@ -14,6 +14,8 @@ from ..functions.columns import round9, split_genres, trim_ws
 from ..functions.topk import attach_list, global_top_k, top_k
 from ..sources.catalog import catalog_lookup
 from ..sources.ratings import clean_ratings
+from .requests import most_rated_items
+
 
 def history_order():
     return [F.col("rating").desc(), F.col("item_id").asc()]
@@ -142,6 +144,34 @@ def genre_candidates(
     return warm.unionByName(fallback)
 
 
+LIKED_FROM = 4
+BACKTEST_CUTOFF = 1_719_792_000  # 2024-07-01 00:00:00 UTC
+
+
+def compare_recommenders(users: DataFrame, ratings: DataFrame, movies: DataFrame, cutoff: int = BACKTEST_CUTOFF, k: int = 30) -> DataFrame:
+    """Backtest three lists of ``k`` items made from ratings before ``cutoff`` on the items users liked later.
+
+    One row per list: genre candidates, top-rated items and most-rated items.  Items a user had rated
+    before do not count.  The two common lists are ``k`` rows, so only they are sent to every task.
+    """
+    clean = clean_ratings(ratings)
+    history = clean.where(F.col("ts") < cutoff)
+    liked = clean.where((F.col("ts") >= cutoff) & (F.col("rating") >= LIKED_FROM)).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    targets = liked.select("user_id", "item_id").distinct().join(history.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    personal = genre_candidates(targets.select("user_id").distinct(), history, movies, k).select("user_id", "item_id", F.lit(True).alias("genre"))
+    marked = targets.join(personal, ["user_id", "item_id"], "left")
+    for name, common in (("top_rated", top_rated_items(history, movies, k)), ("popular", most_rated_items(movies, history, k))):
+        marked = marked.join(F.broadcast(common.select("item_id", F.lit(True).alias(name))), "item_id", "left")
+    names = ("genre", "top_rated", "popular")
+    per_user = marked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *[F.count(name).alias(name) for name in names])
+    totals = per_user.agg(
+        F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_targets"),
+        *[F.struct(F.lit(name).alias("recommender"), F.coalesce(F.sum(name), F.lit(0)).alias("hits"), F.count_if(F.col(name) > 0).alias("hit_users")).alias(name) for name in names])
+    rows = totals.select("n_users", "n_targets", F.inline(F.array(*names)))
+    return rows.select(
+        "recommender", "n_users", "n_targets", "hits", F.try_divide("hits", "n_targets").alias("recall"), F.try_divide("hit_users", "n_users").alias("hit_rate"))
+
+
 def list_diversity(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Distinct genres / genre mentions over each user's ``n`` best-rated rows (1.0 for ≤1 row or none)."""
     h = ranked_history(ratings, n)

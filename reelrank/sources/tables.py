@@ -47,6 +47,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("performance_reward", _D), ("main_steps", _I), ("subagent_steps", T.ArrayType(_I)),
     ),
     "ranker_params": _schema(("tensor", _S), ("row", _I), ("col", _I), ("value", _D)),
+    "wide_deep_params": _schema(("tensor", _S), ("row", _I), ("col", _I), ("value", _D)),
+    "tower_params": _schema(("tower", _S), ("tensor", _S), ("row", _I), ("col", _I), ("value", _D)),
+    "tower_embeddings": _schema(("tower", _S), ("field", _S), ("bucket", _L), ("vec", T.ArrayType(_D))),
 }
 
 

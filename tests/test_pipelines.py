@@ -74,3 +74,27 @@ def test_warm_requests_are_searched(spark, mid_root):
     warm = served.where("not is_cold_start")
     popular = warm.where(warm.reason == pipelines.POPULAR_REASON).select("request_id").distinct().count()
     assert popular <= 0.02 * warm.select("request_id").distinct().count()
+
+
+def test_compare_recommenders_against_its_lists(spark, small_root):
+    from reelrank.operators import profiles as P
+    from reelrank.operators.requests import most_rated_items
+    from reelrank.sources.tables import read_table
+
+    users, ratings, movies = (read_table(spark, small_root, t) for t in ("users", "ratings", "movies"))
+    clean = [r for r in ratings.collect() if r.item_id is not None and r.rating is not None]
+    before = {(r.user_id, r.item_id) for r in clean if r.ts < P.BACKTEST_CUTOFF}
+    known = {r.user_id for r in users.collect()}
+    targets = {(r.user_id, r.item_id) for r in clean if r.ts >= P.BACKTEST_CUTOFF and r.rating >= 4 and r.user_id in known} - before
+    history = ratings.where(ratings.ts < P.BACKTEST_CUTOFF)
+    personal = {(r.user_id, r.item_id) for r in P.genre_candidates(users, history, movies, 30).collect()}
+    common = {"top_rated": P.top_rated_items(history, movies, 30), "popular": most_rated_items(movies, history, 30)}
+    hits = {"genre": targets & personal}
+    for name, items in common.items():
+        ids = {r.item_id for r in items.collect()}
+        hits[name] = {t for t in targets if t[1] in ids}
+    n_users = len({u for u, _ in targets})
+    want = {name: (n_users, len(targets), len(h), len(h) / len(targets), len({u for u, _ in h}) / n_users) for name, h in hits.items()}
+    assert {r.recommender: tuple(r)[1:] for r in P.compare_recommenders(users, ratings, movies).collect()} == want
+    (one, *_), = [P.compare_recommenders(users, ratings.limit(0), movies).select("recall").distinct().collect()]
+    assert one.recall is None
