@@ -17,7 +17,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # a blank between two characters that are no white space always separates two pre-tokens
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SIGNS = ".,;:!?"
-_CACHE_WORDS = 1 << 20
+_CACHE_WORDS = 3 << 18
 _CAREFUL = b"\0"
 
 
@@ -32,7 +32,9 @@ class CachedTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.folds_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words of the last round; those met again return
         vocabulary = self.tokenizer.get_vocab()
         self.edges = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin or end a word
         self.edges[[i for token, i in vocabulary.items() if (token[:1] == "\u0120" if self.keeps_blanks else token.endswith("</w>"))]] = True
@@ -49,17 +51,23 @@ class CachedTokenizer:
         Letters make one pre-token and the signs behind them another, so those are learned apart.
         """
         if len(self.words) > _CACHE_WORDS:
-            self.words.clear()
-        known, letters, others, joined = self.words, set(), [], []
+            self.older, self.words = self.words, {}
+        known, older, letters, others, joined = self.words, self.older, set(), [], []
         for word in words:
+            if word in older:
+                known[word] = older[word]
+                continue
             core = word.rstrip(_SIGNS)
             if not (core[1:] if self.keeps_blanks and core[:1] == " " else core).isalpha() or self.keeps_blanks and core[0] != " ":
                 others.append(word)
                 continue
+            signs = word[len(core):]
+            if self.folds_case and "\u03a3" not in core:  # the lower case of a capital sigma depends on its place
+                core = core.lower()
             if core not in known:
                 letters.add(core)
-            if len(core) < len(word):
-                joined.append((word, core, word[len(core):]))
+            if core + signs != word or signs:
+                joined.append((word, core, signs))
         others += {signs for _, _, signs in joined if signs not in known}
         known.update(zip(letters, self._encode_letters(list(letters))))
         known.update(zip(others, self._encode(others)))
