@@ -20,7 +20,8 @@ from .tables import slices, written
 
 SAMPLE_ROWS = 20_000
 MAX_CODES = 1024
-CELL_ROWS = 16
+CELL_ROWS = 128
+LEAST_CANDIDATES = 1024
 BLOCK_ROWS = 4096
 FOUND = "query_id long, vec_id long, score double"
 
@@ -66,17 +67,34 @@ def walk_cells(left: np.ndarray, right: np.ndarray, counts: np.ndarray, enough:
     return cells
 
 
+def share_to_visit(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float, asked: int = 256) -> float:
+    """The share of vectors to compare so that cell order alone finds ``recall`` of the ``k`` nearest.
+
+    Measured within the sample against brute force.  Vectors in clear groups need a small share, those
+    spread evenly in many dimensions a large one.  In a denser table neighbours are closer, so it is enough.
+    """
+    half = books[0].shape[1]
+    parts = sample[:, :half], sample[:, half:]
+    cells = [_distances(part, book).argmin(1) for part, book in zip(parts, books)]
+    shares = []
+    for i in range(min(asked, len(sample))):
+        nearest_rows = np.argsort(((sample - sample[i]) ** 2).sum(1))[1:k + 1]
+        order = sum(_distances(part[i:i + 1], book)[0][cell] for part, book, cell in zip(parts, books, cells))
+        shares += np.searchsorted(np.sort(order), order[nearest_rows], side="right").tolist()
+    return float(np.quantile(shares, recall)) / len(sample) if shares else 1.0
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 10, candidates: int = 4096, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.95, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` nearest found for every row of (vec_id, embedding) that the condition ``queries`` selects.
 
     Returns (query_id, rank, vec_id, score): Euclidean distance in double precision, nearest first, ties
     to the smaller vec_id, rows with the query's own id left out.  All usable vectors of the most common
-    length are indexed; others take no part.  ``candidates`` vectors or more are compared for each query,
-    which sets the recall.  The codebooks come from at most ``sample_rows`` vectors, the cell counts from all.
+    length are indexed; others take no part.  The codebooks come from at most ``sample_rows`` vectors, as
+    does the share of vectors to compare that reaches the wanted ``recall``; the cell counts come from all.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", queries.alias("asks")).where(usable(F.col("embedding")))
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -88,6 +106,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, candidates: int =
     half = lengths.n // 2
     books = train_codebook(sample[:, :half], codes), train_codebook(sample[:, half:], codes)
 
+    share = share_to_visit(sample, books, k, recall)
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, BLOCK_ROWS):
             points = _matrix(batch.column(1))
@@ -102,6 +122,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, candidates: int =
     for row in index.groupBy("cell").count().collect():  # at most MAX_CODES squared
         counts[row.cell // codes, row.cell % codes] = row["count"]
 
+    candidates = max(LEAST_CANDIDATES, math.ceil(share * counts.sum()))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             points = _matrix(batch.column(1))
