@@ -128,34 +128,39 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.
         for batch in slices(batches):
             points = _matrix(batch.column(1))
             left, right = (_distances(part, book) for part, book in zip((points[:, :half], points[:, half:]), books))
-            cells = [walk_cells(a, b, counts, candidates) for a, b in zip(left, right)]
-            rows = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
-            cells = np.array([c for some in cells for c in some], np.int64)
-            # a crowded cell is searched in several blocks
-            blocks = -(-counts.ravel()[cells] // BLOCK_ROWS)
-            at = np.repeat(np.arange(len(cells)), blocks)
-            block = np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            rows: dict[str, list] = {name: [] for name in ("row", "block", "query", "cells")}
+            for query, (a, b) in enumerate(zip(left, right)):
+                cells = np.array(walk_cells(a, b, counts, candidates), np.int64)
+                for row in np.unique(cells // codes):  # a crowded row is searched in several blocks
+                    for block in range(-(-int(counts[row].sum()) // BLOCK_ROWS)):
+                        for name, value in zip(rows, (row, block, query, cells[cells // codes == row])):
+                            rows[name].append(value)
+            query = pa.array(rows["query"], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cells[at]), pa.array(block), batch.column(0).take(pa.array(rows[at])), batch.column(1).take(pa.array(rows[at]))],
-                names=["cell", "block", "query_id", "query"])
+                [pa.array(rows["row"], pa.int64()), pa.array(rows["block"], pa.int64()), batch.column(0).take(query), batch.column(1).take(query),
+                 pa.array(rows["cells"], pa.list_(pa.int64()))], names=["row", "block", "query_id", "query", "cells"])
 
     element = vectors.schema["embedding"].dataType.simpleString()
-    asked = vectors.where("asks").select("vec_id", "embedding").mapInArrow(route, f"cell long, block long, query_id long, query {element}")
-    sizes = index.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    blocks = index.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    asked = vectors.where("asks").select("vec_id", "embedding").mapInArrow(
+        route, f"row long, block long, query_id long, query {element}, cells array<long>")
+    # cells with the same first centroid are a row of the index and searched together, so a query meets each row once
+    index = index.withColumn("row", F.floor(F.col("cell") / codes))
+    sizes = index.groupBy("row").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    blocks = index.join(sizes, "row").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if asked.num_rows and held.num_rows:
             ids, points = held["vec_id"].to_numpy(), _matrix(held["embedding"].combine_chunks())
-            points, ids = points[np.argsort(ids)], np.sort(ids)
-            for query_id, query in zip(asked["query_id"].to_numpy(), _matrix(asked["query"].combine_chunks())):
-                distances = np.sqrt(((points - query) ** 2).sum(1))
-                best = np.argsort(distances, kind="stable")[:k + 1]
-                best = best[ids[best] != query_id][:k]
-                out.append((np.full(len(best), query_id), ids[best], distances[best]))
+            order = np.argsort(ids)
+            ids, points, owner = ids[order], points[order], held["cell"].to_numpy()[order]
+            for query_id, query, cells in zip(asked["query_id"].to_numpy(), _matrix(asked["query"].combine_chunks()), asked["cells"].to_pylist()):
+                seen = np.flatnonzero(np.isin(owner, cells) & (ids != query_id))
+                distances = np.sqrt(((points[seen] - query) ** 2).sum(1))
+                best = np.argsort(distances, kind="stable")[:k]
+                out.append((np.full(len(best), query_id), ids[seen[best]], distances[best]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
-    found = asked.groupBy("cell", "block").cogroup(blocks.groupBy("cell", "block")).applyInArrow(compare, FOUND)
+    found = asked.groupBy("row", "block").cogroup(blocks.groupBy("row", "block")).applyInArrow(compare, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

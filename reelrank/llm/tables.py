@@ -20,7 +20,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executors that did it.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
