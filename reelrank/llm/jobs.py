@@ -83,9 +83,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
-    """A lexicon from the labelled documents of three folds out of four."""
+    """A lexicon from the labelled documents of three folds out of four.
+
+    At most ``toxicity.SAMPLE_ROWS`` labels are used, few enough to send to every task, so no text is shuffled for them.
+    """
     labels = labels.where(F.col("doc_id").isNotNull() & (_fold(F.col("doc_id"), 4) != 2)).select("doc_id", "toxic")
-    return toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(toxicity.SAMPLE_ROWS)
+    return toxicity.learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
