@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
@@ -16,7 +18,6 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # a blank between two characters that are no white space always separates two pre-tokens
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_SIGNS = ".,;:!?"
 _CACHE_WORDS = 3 << 18
 _CAREFUL = b"\0"
 
@@ -32,6 +33,7 @@ class CachedTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.keeps_breaks = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)
         self.folds_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words of the last round; those met again return
@@ -57,7 +59,7 @@ class CachedTokenizer:
             if word in older:
                 known[word] = older[word]
                 continue
-            core = word.rstrip(_SIGNS)
+            core = word.rstrip(string.punctuation)
             if not (core[1:] if self.keeps_blanks and core[:1] == " " else core).isalpha() or self.keeps_blanks and core[0] != " ":
                 others.append(word)
                 continue
@@ -96,20 +98,30 @@ class CachedTokenizer:
 
     def encode_texts(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        collects = gc.isenabled()
+        gc.disable()  # nothing here makes cycles, and the collector would walk through millions of words
+        try:
+            return self._encode_texts(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode_texts(self, texts: Iterable[str | None]) -> list[bytes]:
         texts = [t or "" for t in texts]
         if self.keeps_blanks:
             cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [_CAREFUL] for t in texts]
         else:
-            cut = [t.split(" ") for t in texts]
+            cut = [(t if self.keeps_breaks else t.replace("\n", " ")).split(" ") for t in texts]
         known = self.words.get
         found = [list(map(known, words)) for words in cut]
-        new = {w for words, ids in zip(cut, found) if None in ids for w, i in zip(words, ids) if i is None and self._alone(w)}
+        new = {w for words, ids in zip(cut, found) for w, i in zip(words, ids) if i is None and self._alone(w)}
         if new:
             self._learn(new)
             known = self.words.get
         out = []
         for text, words, ids in zip(texts, cut, found):
-            if None in ids:
-                ids = [known(w) if i is None else i for w, i in zip(words, ids)]
-            out.append(self._careful(text) if None in ids else b"".join(ids))
+            try:
+                out.append(b"".join([known(w) if i is None else i for w, i in zip(words, ids)]))
+            except TypeError:  # a word without ids of its own
+                out.append(self._careful(text))
         return out

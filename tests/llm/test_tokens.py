@@ -21,7 +21,7 @@ def whole_ids(path, text):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_ids_equal_the_library(tokenizers_dir, odd_texts, name):
     path = os.path.join(tokenizers_dir, name)
-    texts = odd_texts + ["a  b", "a   b", " a", "a ", "a \nb", "a\n b", "a 　 b", "\n  x", "it's 'll  'd", "ΟΔΥΣΣΕΥΣ, ÉCOLE İX The the. The"]
+    texts = odd_texts + ["a  b", "a   b", " a", "a ", "a \nb", "a\n b", "a 　 b", "\n  x", "it's 'll  'd", "end.\nNext,&&&\r\n(so) it' 's _a_ b_ c<|endoftext|> d'\n\ns $$$ =\u0338", "ΟΔΥΣΣΕΥΣ, ÉCOLE İX The the. The"]
     for _ in range(2):  # the second time from the cache
         found = CachedTokenizer.load(path).encode_texts(texts)
         library = Tokenizer.from_file(path)
