@@ -30,10 +30,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by their source's target weight, in the order of the mix.
 
     A document is taken whole where its first word falls into the mix, and twice if its source repeats;
-    documents without words are not taken.
+    documents without words are not taken.  Every partition is a stretch of the schedule, so what reads the
+    written rows one after the other meets the sources in their target shares all along.
     """
     placed, quotas = mixing.place_rows(docs, word_count(F.col("text")), F.col("source"), F.col("doc_id"))
-    return mixing.mix_rows(placed, quotas).where("start = 0").select("row.*")
+    return mixing.mix_rows(placed, quotas).where("start = 0").orderBy("slot", "place").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

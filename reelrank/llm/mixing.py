@@ -11,11 +11,12 @@ and over the whole schedule every source fills its target to the token.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,22 +56,16 @@ def points_below(numbers: np.ndarray, limits: np.ndarray, bits: int) -> np.ndarr
     return count
 
 
-def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """The slots (slot, source_no, block): source i owns ``blocks[i]`` slots, spread evenly over the schedule."""
+def slots_of(source_no: np.ndarray, block: np.ndarray, blocks: Sequence[int]) -> np.ndarray:
+    """The slot of every source's block, where source i owns ``blocks[i]`` slots, spread evenly over the schedule."""
     ends = np.cumsum([0, *blocks], dtype=np.int64)
-    bits = max(1, int(ends[-1] - 1).bit_length()) if ends[-1] else 1
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = batch.column(0).to_numpy()
-            points = reversed_bits(slots, bits)
-            slots, points = slots[points < ends[-1]], points[points < ends[-1]]
-            source = np.searchsorted(ends, points, side="right") - 1
-            rank = points_below(slots, ends[source + 1], bits) - points_below(slots, ends[source], bits)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array(source.astype(np.int32)), pa.array(rank)], names=["slot", "source_no", "block"])
-
-    return spark.range(1 << bits).mapInArrow(fill, "slot long, source_no int, block long")
+    bits = max(1, int(ends[-1] - 1).bit_length())
+    low, high = ends[source_no], ends[source_no + 1]
+    slots = np.zeros_like(block)
+    for k in reversed(range(bits)):  # the last slot with no more than ``block`` slots of the source before it
+        later = slots | 1 << k
+        slots = np.where(points_below(later, high, bits) - points_below(later, low, bits) <= block, later, slots)
+    return slots
 
 
 def place_rows(rows: DataFrame, size: Column, source: Column, order: Column, weights: Sequence[float] = (5, 2, 1),
@@ -117,7 +112,6 @@ def mix_rows(placed: DataFrame, quotas: Sequence[int], block: int = 1024) -> Dat
     target exceeds its size runs through its rows again; its last block is cut at the target.  Rows
     without tokens are in no block.  An empty table gives an empty mix.
     """
-    spark = placed.sparkSession
     quota = F.element_at(F.array(*[F.lit(q).cast("long") for q in quotas] or [F.lit(0).cast("long")]), F.col("source_no") + 1)
     size, n = F.col("source_size"), F.lit(block)
     passes = F.sequence(F.lit(0).cast("long"), F.floor((quota - F.col("place") - 1) / size))
@@ -131,4 +125,10 @@ def mix_rows(placed: DataFrame, quotas: Sequence[int], block: int = 1024) -> Dat
         .withColumn("start", F.col("from") - F.col("first"))
         .drop("first", "end", "from")
     )
-    return parts.join(schedule(spark, [-(-q // block) for q in quotas]), ["source_no", "block"])
+    blocks = [-(-q // block) for q in quotas]
+
+    def find(source_no: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(slots_of(source_no.to_numpy(np.int64), number.to_numpy(np.int64), blocks))
+
+    # computed, not joined, so that the rows are not shuffled for it
+    return parts.withColumn("slot", F.pandas_udf(find, "long")("source_no", "block"))
