@@ -14,7 +14,7 @@ from reelrank.session import job_dir
 
 from . import chat, language_model, mixing, neighbours, packing, simhash, toxicity
 from .tables import word_count, written
-from .token_counts import count_tokens
+from .token_counts import count_tokens, learn_scores
 from .token_files import read_token_files, write_token_files
 
 TOXIC_FROM = 0.3
@@ -52,8 +52,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's number of unigram tokens."""
-    return count_tokens(_table(spark, root, "documents").select("doc_id", "text"), tokenizer("piece_bpe_32k.model")).drop("text")
+    """Every document's number of unigram tokens, with piece probabilities learned from all documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return count_tokens(docs, learn_scores(docs, tokenizer("piece_bpe_32k.model"))).drop("text")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from reelrank.llm.packing import TIERS, pack_documents
-from reelrank.llm.token_counts import BLANK, UnigramCounter, count_tokens, read_vocabulary
+from reelrank.llm.token_counts import BLANK, UnigramCounter, count_tokens, learn_scores, read_vocabulary
 from reelrank.llm.token_files import pack_ids, read_document, read_token_files, unpack_ids, write_token_files
 from reelrank.llm.tokens import CachedTokenizer
 
@@ -93,3 +94,13 @@ def test_equal_scores_go_to_the_piece_that_begins_first():
     library = Tokenizer(models.Unigram(vocabulary, unk_id=0))
     for text in ("ab", "abc", "abcabc", "cab", "bcab"):
         assert UnigramCounter(vocabulary).count(text) == len(library.encode(BLANK + text).ids)
+
+
+def test_learned_scores_count_nearly_like_the_model(spark, small_root, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text")
+    model = SentencePieceProcessor(model_file=path)
+    wanted = sum(len(model.encode(r.text or "")) for r in docs.collect())
+    vocabulary = learn_scores(docs, path)
+    assert sum(np.exp(score) for _, score in vocabulary) == pytest.approx(1)
+    assert count_tokens(docs, vocabulary).agg(F.sum("n_tokens")).first()[0] == pytest.approx(wanted, rel=0.03)
