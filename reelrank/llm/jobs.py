@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.session import job_dir
 
-from . import chat, language_model, mixing, neighbours, packing, simhash, toxicity
+from . import chat, language_model, manifest, mixing, neighbours, packing, simhash, toxicity
 from .tables import word_count, written
 from .token_counts import count_tokens, learn_scores
 from .token_files import read_token_files, write_token_files
@@ -111,3 +111,16 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(F.col("doc_id"), 7) == 2
     scored = language_model.score_texts(_table(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def check_presented(docs: DataFrame, presented: Column) -> DataFrame:
+    """Prove every document against the manifest of all of them, and check the leaf that its holder presents.
+
+    ``presented`` is that leaf's digest, null if it is the document's own.
+    """
+    leaf = manifest.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    proved = manifest.prove_rows(docs, F.col("lang"), F.col("doc_id"), leaf, F.struct("doc_id", presented.alias("presented")))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           manifest.fold(F.coalesce("row.presented", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
