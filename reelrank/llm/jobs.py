@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from reelrank.session import job_dir
 
-from . import chat, language_model, manifest, mixing, neighbours, packing, simhash, toxicity
+from . import byte_pairs, chat, divergence, language_model, manifest, mixing, neighbours, packing, simhash, toxicity
 from .tables import word_count, written
 from .token_counts import count_tokens, learn_scores
 from .token_files import read_token_files, write_token_files
 
 TOXIC_FROM = 0.3
+# the split pattern of the rank files
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -124,3 +126,17 @@ def check_presented(docs: DataFrame, presented: Column) -> DataFrame:
     folded = proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                            manifest.fold(F.coalesce("row.presented", "leaf"), F.col("path")).alias("folded_root"))
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode the ids again and digest both."""
+    ranks = byte_pairs.read_ranks(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks, WORD_PATTERN).drop("text")
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return byte_pairs.decode_ids(encoded, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                                                        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of every language are apart in their words, and which words set each source apart."""
+    return divergence.audit_sources(_table(spark, root, "documents"))
