@@ -21,8 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
-CACHE_WORDS = 1 << 20
+CHUNK_BYTES = 2 << 20
+CACHE_WORDS = 1 << 18
 
 LONG_WORD = 64
 
