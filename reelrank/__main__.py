@@ -11,9 +11,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from .plans import analytics, features, hybrid, ingest, pipelines, profiles, ranking, requests, streams, vectors
+from .plans import analytics, features, hybrid, ingest, pipelines, profiles, ranking, records, requests, streams, training, vectors
 
-JOB_MODULES = (profiles, requests, features, analytics, hybrid, vectors, ranking, pipelines, streams, ingest)
+JOB_MODULES = (profiles, requests, features, analytics, hybrid, vectors, ranking, pipelines, streams, ingest, training, records)
 
 
 def jobs() -> dict:

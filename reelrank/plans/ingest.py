@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import job_dir
 from ..sources.catalog import load_catalog as _load_catalog
 from ..sources.catalog import load_users as _load_users
+from ..sources.files import read_dat
 from ..sources.ratings import load_ratings as _load_ratings
 from ..sources.ratings import prepare_dataset as _prepare_dataset
+from ..sources.ratings import read_archive
 from ..sources.tables import read_table, table_path
 
 
@@ -40,3 +43,19 @@ def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
     # read with the files' own schemas: a declared one would fill a missing column with nulls
     movies, ratings = (spark.read.parquet(table_path(root, name)) for name in ("movies", "ratings"))
     return _prepare_dataset(movies, ratings, job_dir(spark, "prepared-dataset"))
+
+
+def load_dat(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read headerless '::'-separated ``users``, ``movies`` or ``ratings`` files into a written table; skipped lines are written beside it."""
+    parsed, base = read_dat(spark, path, kind), job_dir(spark, f"dat-{kind}")
+    parsed.skipped.write.parquet(f"{base}/skipped")
+    return _write(spark, parsed.rows, f"{base}/{kind}")
+
+
+def load_archive(spark: SparkSession, archives: str) -> DataFrame:
+    """Read zipped exports: ratings, the parsed catalog and the number of skipped lines per member become tables."""
+    found, base = read_archive(spark, archives), job_dir(spark, "archive")
+    found.catalog.write.parquet(f"{base}/catalog")
+    skipped = found.skipped.select(F.lit("ratings").alias("member")).unionByName(found.skipped_catalog.select(F.lit("catalog").alias("member")))
+    skipped.groupBy("member").count().write.parquet(f"{base}/skipped")
+    return _write(spark, found.ratings, f"{base}/ratings")

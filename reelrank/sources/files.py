@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import release_year, split_genres
 from .catalog import load_catalog
 
-_NEVER = "\u0001"  # a separator that never occurs, so each line arrives as one column
+_BLANKS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0"  # white space in Latin-1
 
 
 @dataclass
@@ -25,12 +25,10 @@ class Parsed:
 
 
 def text_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """(line, pos): every line of the files with its position in file order."""
-    raw = (
-        spark.read.option("encoding", encoding).option("sep", _NEVER).option("quote", "")
-        .option("escape", "").option("header", False).schema("line string").csv(path)
-    )
-    return raw.select(F.coalesce(F.col("line"), F.lit("")).alias("line"), F.monotonically_increasing_id().alias("pos"))
+    """(line, pos): every line of the files, without white space at its ends, with its position in file order."""
+    raw = spark.read.text(path)
+    pos = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return raw.select(F.btrim(F.decode(F.col("value").cast("binary"), encoding), F.lit(_BLANKS)).alias("line"), pos.alias("pos"))
 
 
 def _fields(line):
@@ -43,10 +41,10 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
     parsed = lines.select(
         "line",
         F.size(parts).alias("n_fields"),
-        parts.getItem(0).try_cast("bigint").alias("user_id"),
-        parts.getItem(1).try_cast("bigint").alias("item_id"),
-        F.try_element_at(parts, F.lit(3)).try_cast("double").alias("rating"),
-        F.try_element_at(parts, F.lit(4)).try_cast("bigint").alias("ts"),
+        F.get(parts, F.lit(0)).try_cast("bigint").alias("user_id"),
+        F.get(parts, F.lit(1)).try_cast("bigint").alias("item_id"),
+        F.get(parts, F.lit(2)).try_cast("double").alias("rating"),
+        F.get(parts, F.lit(3)).try_cast("bigint").alias("ts"),
     )
     ok = (F.col("n_fields") >= 4) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
     rows = parsed.where(ok).select("user_id", "item_id", "rating", F.timestamp_seconds(F.col("ts")).alias("rated_at"))
@@ -64,7 +62,7 @@ def parse_movie_lines(lines: DataFrame) -> Parsed:
     parts = _fields(F.col("line"))
     parsed = lines.select(
         "line", "pos", F.size(parts).alias("n_fields"),
-        parts.getItem(0).try_cast("bigint").alias("item_id"), parts.getItem(1).alias("title"), parts.getItem(2).alias("genres"),
+        F.get(parts, F.lit(0)).try_cast("bigint").alias("item_id"), F.get(parts, F.lit(1)).alias("title"), F.get(parts, F.lit(2)).alias("genres"),
     )
     ok = (F.col("n_fields") >= 3) & F.col("item_id").isNotNull()
     movies = _last_per_id(parsed.where(ok), "item_id", ["title", "genres"])
@@ -72,13 +70,13 @@ def parse_movie_lines(lines: DataFrame) -> Parsed:
 
 
 def parse_user_lines(lines: DataFrame) -> Parsed:
-    """user_id::gender::age::occupation[::zip] lines; at least four fields; missing zip is ''."""
+    """user_id::gender::age::occupation[::zip] lines; at least four fields; other empty fields are null, a missing zip is ''."""
     parts = _fields(F.col("line"))
     parsed = lines.select(
         "line", "pos", F.size(parts).alias("n_fields"),
-        parts.getItem(0).try_cast("bigint").alias("user_id"), parts.getItem(1).alias("gender"),
-        parts.getItem(2).try_cast("int").alias("age"), parts.getItem(3).alias("occupation"),
-        F.coalesce(F.try_element_at(parts, F.lit(5)), F.lit("")).alias("zip_code"),
+        F.get(parts, F.lit(0)).try_cast("bigint").alias("user_id"), F.nullif(F.get(parts, F.lit(1)), F.lit("")).alias("gender"),
+        F.get(parts, F.lit(2)).try_cast("int").alias("age"), F.nullif(F.get(parts, F.lit(3)), F.lit("")).alias("occupation"),
+        F.coalesce(F.get(parts, F.lit(4)), F.lit("")).alias("zip_code"),
     )
     ok = (F.col("n_fields") >= 4) & F.col("user_id").isNotNull()
     users = _last_per_id(parsed.where(ok), "user_id", ["gender", "age", "occupation", "zip_code"])

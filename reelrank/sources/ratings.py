@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import is_local_path, job_dir, local_path
+from .files import parse_movie_lines, parse_rating_lines
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
 
@@ -78,8 +81,6 @@ def read_csv_ratings(spark: SparkSession, path: str, default_rating: float = 3.0
 
 
 def _open_binary(path: str):
-    from ..session import is_local_path, local_path
-
     if is_local_path(path):
         return open(local_path(path), "rb")
     import pyarrow.fs as pafs
@@ -88,30 +89,21 @@ def _open_binary(path: str):
     return fs.open_input_file(inner)
 
 
-def _zip_member_lines(member_suffix: str, batch_lines: int = 65536):
-    """mapInPandas body: stream (path, pos, line) of matching zip members, decoded as Latin-1."""
+def _archive_lines(members: tuple[str, ...], batch_lines: int = 65536):
+    """mapInPandas body: stream (path, member, pos, line) of the wanted members of each archive, decoded as Latin-1."""
 
     def run(batches):
-        for pdf in batches:
-            for path in pdf["path"]:
-                with _open_binary(path) as fh:
-                    data = fh if hasattr(fh, "seek") else io.BytesIO(fh.read())
-                    with zipfile.ZipFile(data) as zf:
-                        pos = 0
-                        for name in zf.namelist():
-                            if not (name == member_suffix or name.endswith("/" + member_suffix)):
-                                continue
-                            buf = []
-                            with zf.open(name) as member:
-                                for raw in io.TextIOWrapper(member, encoding="latin-1", newline=""):
-                                    buf.append(raw.rstrip("\r\n"))
-                                    if len(buf) >= batch_lines:
-                                        yield pd.DataFrame({"path": path, "pos": range(pos, pos + len(buf)), "line": buf})
-                                        pos += len(buf)
-                                        buf = []
-                            if buf:
-                                yield pd.DataFrame({"path": path, "pos": range(pos, pos + len(buf)), "line": buf})
-                                pos += len(buf)
+        for path in (path for pdf in batches for path in pdf["path"]):
+            with _open_binary(path) as file, zipfile.ZipFile(file) as archive:
+                for name in archive.namelist():
+                    member = name.rsplit("/", 1)[-1]
+                    if member not in members:
+                        continue
+                    pos = 0
+                    with io.TextIOWrapper(archive.open(name), encoding="latin-1") as text:
+                        while lines := [line.strip() for line in itertools.islice(text, batch_lines)]:
+                            yield pd.DataFrame({"path": path, "member": member, "pos": range(pos, pos + len(lines)), "line": lines})
+                            pos += len(lines)
 
     return run
 
@@ -121,15 +113,7 @@ class ArchiveRead:
     ratings: DataFrame
     catalog: DataFrame
     skipped: DataFrame
-
-
-def _member_lines(spark: SparkSession, archives: str, member: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(archives).select("path")
-    lines = files.mapInPandas(_zip_member_lines(member), "path string, pos long, line string")
-    # one task per archive reads it; the parse below runs spread over the cluster
-    return lines.repartition(spark.sparkContext.defaultParallelism).select(
-        "line", F.struct("path", "pos").alias("pos")
-    )
+    skipped_catalog: DataFrame
 
 
 def read_archive(
@@ -137,18 +121,20 @@ def read_archive(
 ) -> ArchiveRead:
     """Read zipped '::'-separated Latin-1 exports straight out of the archives.
 
-    Each archive is opened by one task; its lines are then spread over the
-    cluster and parsed like the plain '::' files: a rating line needs at least
-    four fields whose first three parse as integer, integer and number, other
-    lines are skipped and returned in ``skipped``.  The catalog member is
-    parsed like ``load_catalog`` and returned as a side output.
+    Each archive is opened once, by one task, which writes the lines of both members; they are then
+    parsed all over the cluster like the plain '::' files.  A rating line needs at least
+    four fields whose first three parse as integer, integer and number.  The catalog member is
+    parsed like ``load_catalog``.  The lines of each member that do not parse are returned too.
     """
-    from .files import parse_movie_lines, parse_rating_lines
-
-    rl = _member_lines(spark, archives, ratings_member)
-    ratings = parse_rating_lines(rl)
-    ml = _member_lines(spark, archives, movies_member)
-    return ArchiveRead(ratings.rows, parse_movie_lines(ml).rows, ratings.skipped)
+    files = spark.read.format("binaryFile").load(archives).select("path")
+    n_files = max(1, files.count())
+    schema = "path string, member string, pos long, line string"
+    path = job_dir(spark, "archive-lines")
+    files.repartition(n_files).mapInPandas(_archive_lines((ratings_member, movies_member)), schema).write.partitionBy("member").parquet(path)
+    lines = spark.read.schema(schema).parquet(path).select("member", "line", F.struct("path", "pos").alias("pos"))
+    ratings = parse_rating_lines(lines.where(F.col("member") == ratings_member))
+    movies = parse_movie_lines(lines.where(F.col("member") == movies_member))
+    return ArchiveRead(ratings.rows, movies.rows, ratings.skipped, movies.skipped)
 
 
 MOVIE_REQUIRED = ("item_id", "title", "genres")

@@ -80,12 +80,16 @@ def import_features(records: DataFrame) -> DataFrame:
     )
 
 
+# instants in UTC, whatever the session's time zone
+_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
+
 def export_records(df: DataFrame, kind: str, key_col: str) -> DataFrame:
     """Key/value records of a feature table: key recsys:<kind>:<id>, value the other columns as JSON."""
     others = [c for c in df.columns if c != key_col]
     return df.select(
         F.concat(F.lit(f"recsys:{kind}:"), F.col(key_col).cast("string")).alias("key"),
-        F.to_json(F.struct(*others), {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(F.struct(*others), _JSON).alias("value"),
     )
 
 
@@ -93,8 +97,8 @@ def import_records(records: DataFrame, kind: str, key_col: str, value_schema) ->
     """Typed feature rows from exported records of one ``kind``; other kinds and bad ids are skipped."""
     prefix = f"recsys:{kind}:"
     rows = records.where(F.col("key").startswith(prefix)).select(
-        F.substring(F.col("key"), len(prefix) + 1, 1 << 20).try_cast("bigint").alias(key_col),
-        F.from_json(F.col("value"), value_schema).alias("_v"),
+        F.substr(F.col("key"), F.lit(len(prefix) + 1)).try_cast("bigint").alias(key_col),
+        F.from_json(F.col("value"), value_schema, _JSON).alias("_v"),
     )
     return rows.where(F.col(key_col).isNotNull() & F.col("_v").isNotNull()).select(key_col, "_v.*")
 
