@@ -1,8 +1,8 @@
 """Streaming jobs over the raw tables, read as streams in file (arrival) order.
 
 Each job runs its query until everything available is processed, then
-returns the published result table.  State lives in the job's checkpoint and
-bucketed tables below the session's checkpoint folder.
+returns the published result table.  State lives in the job's checkpoint below
+the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def stream_item_ctr(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rating_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running rating-event count and last rating time per user."""
-    return E.rating_counts(_features(spark, root, "users").users)
+    return _features(spark, root, "ratings").ratings
 
 
 def stream_feature_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Event normalisation and the online feature handlers.
 
-The same functions serve a static table and a micro-batch: normalise the raw
-log, then fold a batch of clean events into per-user and per-item feature
-rows.  Folding is a merge of per-key deltas (counts add, the latest time wins,
-recent-impression buffers merge by event time and keep the newest n), so the
-final state does not depend on how the log was cut into batches.
+The same normalisation serves a static table and a stream.  Totals are streaming
+aggregations in Spark's own state (counts add, the latest time wins, recent
+impressions are ordered by event time and the newest n stay), so the final
+state does not depend on how the log was cut into batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import trim_ws
 
@@ -60,97 +63,57 @@ def normalize_events(raw: DataFrame) -> Normalized:
     return Normalized(tagged.events.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS), tagged.quarantined)
 
 
-BUFFER_TYPE = "array<struct<ts:bigint,event_id:bigint,item_id:bigint>>"
+USER_COLUMNS = ("user_id long, total_impressions long, total_clicks long, total_ratings long, "
+                "last_event_ts timestamp, recent_items array<bigint>")
+_USER_STATE = ("impressions long, clicks long, ratings long, last_event long, "
+               "times array<bigint>, event_ids array<bigint>, items array<bigint>")
 
 
-def _newest(buffer: Column, n: int) -> Column:
-    """The newest ``n`` entries of a (ts, event_id, item_id) buffer, oldest first."""
-    s = F.array_sort(buffer)
-    return F.slice(s, F.greatest(F.size(s) - n + 1, F.lit(1)), n)
+def user_totals(events: DataFrame, n: int = RECENT_N) -> DataFrame:
+    """Running totals and the newest ``n`` impressions of every user in a stream of events, kept in Spark's keyed state.
 
-
-def user_deltas(events: DataFrame, n: int = RECENT_N) -> DataFrame:
-    """Per user: counts by type, newest times and the newest ``n`` impressions of a batch.
-
-    A window keeps at most ``n`` impressions per user before they are
-    gathered, so a user with a burst of events never builds a large list.
+    A late event lands at its event-time place.  A user's events arrive in pieces, so a burst is never held whole.
     """
-    imp = events.where(F.col("event_type") == "impression").select(
-        "user_id", F.unix_micros("event_ts").alias("ts"), "event_id", "item_id"
-    )
-    w = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("event_id").desc())
-    recent = imp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).groupBy("user_id").agg(
-        F.collect_list(F.struct("ts", "event_id", "item_id")).alias("buffer")
-    )
-    counts = events.groupBy("user_id").agg(
-        F.count_if(F.col("event_type") == "impression").alias("total_impressions"),
-        F.count_if(F.col("event_type") == "click").alias("total_clicks"),
-        F.count_if(F.col("event_type") == "rating").alias("total_ratings"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.max(F.when(F.col("event_type") == "rating", F.col("event_ts"))).alias("last_rating_ts"),
-    )
-    return counts.join(recent, "user_id", "left").withColumn(
-        "buffer", F.coalesce(F.col("buffer"), F.array().cast(BUFFER_TYPE))
-    )
-
 
-def item_deltas(events: DataFrame) -> DataFrame:
-    """Per item: impressions and clicks of a batch (ratings do not count)."""
+    def update(key: tuple[int], pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        *totals, last, times, event_ids, items = state.get if state.exists else (0, 0, 0, None, [], [], [])
+        kept = np.array([times, event_ids, items], np.int64)
+        for piece in pieces:
+            totals = [total + int((piece["event_type"] == kind).sum()) for total, kind in zip(totals, EVENT_TYPES)]
+            newest = int(piece["ts"].max())
+            last = newest if last is None else max(last, newest)
+            shown = piece[piece["event_type"] == "impression"]
+            kept = np.concatenate([kept, shown[["ts", "event_id", "item_id"]].to_numpy(np.int64).T], axis=1)
+            kept = kept[:, np.lexsort(kept[1::-1])[-n:]]
+        state.update((*totals, last, *kept.tolist()))
+        yield pd.DataFrame({"user_id": [key[0]], "total_impressions": totals[0], "total_clicks": totals[1], "total_ratings": totals[2],
+                            "last_event_ts": pd.to_datetime([last], unit="us"), "recent_items": [kept[2].tolist()]})
+
+    rows = events.select("user_id", "event_id", "event_type", "item_id", F.unix_micros("event_ts").alias("ts"))
+    return rows.groupBy("user_id").applyInPandasWithState(update, USER_COLUMNS, _USER_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def item_totals(events: DataFrame, n: int = RECENT_N) -> DataFrame:
+    """Running impressions and clicks per item (ratings do not count)."""
     return events.where(F.col("event_type").isin("impression", "click")).groupBy("item_id").agg(
         F.count_if(F.col("event_type") == "impression").alias("views"),
         F.count_if(F.col("event_type") == "click").alias("clicks"),
     )
 
 
-def _add(a: str) -> Column:
-    return (F.coalesce(F.col(f"o.{a}"), F.lit(0)) + F.coalesce(F.col(f"d.{a}"), F.lit(0))).alias(a)
-
-
-def _latest(a: str) -> Column:
-    return F.greatest(F.col(f"o.{a}"), F.col(f"d.{a}")).alias(a)
-
-
-def merge_users(old: DataFrame | None, delta: DataFrame, n: int = RECENT_N) -> DataFrame:
-    """Fold a batch's user deltas into the user table; untouched users pass through unchanged."""
-    if old is None:
-        return delta.select(
-            "user_id", "total_impressions", "total_clicks", "total_ratings", "last_event_ts", "last_rating_ts",
-            _newest(F.col("buffer"), n).alias("buffer"),
-        )
-    j = old.alias("o").join(delta.alias("d"), F.col("o.user_id") == F.col("d.user_id"), "full_outer")
-    empty = F.array().cast(BUFFER_TYPE)
-    return j.select(
-        F.coalesce(F.col("o.user_id"), F.col("d.user_id")).alias("user_id"),
-        _add("total_impressions"), _add("total_clicks"), _add("total_ratings"),
-        _latest("last_event_ts"), _latest("last_rating_ts"),
-        _newest(F.concat(F.coalesce(F.col("o.buffer"), empty), F.coalesce(F.col("d.buffer"), empty)), n).alias("buffer"),
-    )
-
-
-def merge_items(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if old is None:
-        return delta.select("item_id", "views", "clicks")
-    j = old.alias("o").join(delta.alias("d"), F.col("o.item_id") == F.col("d.item_id"), "full_outer")
-    return j.select(F.coalesce(F.col("o.item_id"), F.col("d.item_id")).alias("item_id"), _add("views"), _add("clicks"))
+def rating_totals(events: DataFrame, n: int = RECENT_N) -> DataFrame:
+    """Running number of rating events and the latest one's time per user."""
+    return events.where("event_type = 'rating'").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_ratings"), F.max("event_ts").alias("last_rating_ts"))
 
 
 def user_features(users: DataFrame) -> DataFrame:
     """The published user feature rows."""
-    return users.select(
-        "user_id", "total_impressions", "total_clicks", "total_ratings",
-        F.transform("buffer", lambda x: x["item_id"]).alias("recent_items"), "last_event_ts",
-    )
+    return users.select("user_id", "total_impressions", "total_clicks", "total_ratings", "recent_items", "last_event_ts")
 
 
 def recent_items(users: DataFrame) -> DataFrame:
-    return users.where(F.col("total_impressions") > 0).select(
-        "user_id", F.transform("buffer", lambda x: x["item_id"]).alias("recent_items"),
-        F.col("total_impressions").alias("n_impressions"),
-    )
-
-
-def rating_counts(users: DataFrame) -> DataFrame:
-    return users.where(F.col("total_ratings") > 0).select("user_id", "total_ratings", "last_rating_ts")
+    return users.where(F.col("total_impressions") > 0).select("user_id", "recent_items", F.col("total_impressions").alias("n_impressions"))
 
 
 def item_ctr(items: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Checkpointed streaming jobs: event normalisation, the online feature sink and embedding pushes.
 
-Each job is one Structured Streaming query with its own checkpoint folder.
-Sinks fold each micro-batch into bucketed tables (see ``bucketed``) as a new
-version named by the batch id, so stopping and restarting a query resumes at
-the first uncommitted batch and rebuilds exactly what that batch would have
-written.  A handler that raises fails the batch; the query stops and the batch
-is retried on restart.
+Every table is one Structured Streaming query with its own checkpoint folder.
+Totals live in Spark's state; a batch writes only the rows it changed, in a folder named by
+the batch.  Embeddings are folded into bucketed tables (see ``bucketed``).  Stopping
+and restarting a query resumes at the first uncommitted batch and rebuilds
+exactly what that batch would have written.  A handler that raises fails the
+batch; the query stops and the batch is retried on restart.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.vectors import is_valid_vector, normalize
-from ..sources.store import EMBEDDING_DIM, STORE_COLUMNS, latest_vectors
+from ..sources.store import EMBEDDING_DIM, STORE_COLUMNS, latest_per_key, latest_vectors
 from ..sources.folders import complete_subfolders
 from . import events as E
 from .bucketed import BucketedTable
@@ -37,89 +37,85 @@ def _run(writer, available_now: bool = True, timeout_s: float | None = None):
     return q
 
 
+def _last_attempts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Everything that batches wrote below ``path``; of a repeated batch only what its last complete attempt wrote."""
+    last = {f.split("-")[1]: f for f in complete_subfolders(path, "batch-")}
+    return spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in last.values()]) if last else spark.createDataFrame([], schema)
+
+
+def _attempt(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}-{time.time_ns():020d}"
+
+
+TOTALS = {"users": ("user_id", E.user_totals), "items": ("item_id", E.item_totals), "ratings": ("user_id", E.rating_totals)}
+
+
 class FeatureSink:
-    """foreachBatch sink folding clean events into the user and item feature tables.
+    """Writes the rows that each micro-batch changed, and reads the latest row of every key.
 
-    Replayed deliveries are set aside first.  ``tables`` names the tables to keep, users or items or both.
-    ``extra_handlers`` run on every batch after the built-in view, click and
-    rating handlers; an exception in any handler fails the batch.
+    The totals themselves are in the queries' state, so a small batch writes little.
     """
 
-    def __init__(self, spark: SparkSession, base: str, n: int = E.RECENT_N, extra_handlers: Sequence[Handler] = (),
-                 tables: Sequence[str] = ("users", "items")):
-        self.spark = spark
-        self.tables = tuple(tables)
-        self.base = base.rstrip("/")
-        self.n = n
-        self.users = BucketedTable(spark, f"{self.base}/users", ["user_id"])
-        self.items = BucketedTable(spark, f"{self.base}/items", ["item_id"])
-        self.seen = SeenEvents(spark, f"{self.base}/seen")
-        self.extra_handlers = list(extra_handlers)
-
-    def _fold(self, table: BucketedTable, delta: DataFrame, merge, batch_id: int) -> None:
-        touched = table.touched(delta)
-        if touched:
-            old = table.read(below=batch_id, buckets=touched)
-            table.publish(merge(old, delta), batch_id, touched)
+    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, StructType]):
+        self.spark, self.base = spark, base.rstrip("/")
+        self.schemas = {name: StructType([*schema.fields]).add("batch", "long").add("processed_at", "timestamp") for name, schema in schemas.items()}
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.seen.split(batch, batch_id).events.persist()
-        try:
-            n_events = batch.count()
-            if n_events:
-                if "users" in self.tables:
-                    users = E.user_deltas(batch, self.n).persist()
-                    self._fold(self.users, users, lambda old, d: E.merge_users(old, d, self.n), batch_id)
-                    users.unpersist()
-                if "items" in self.tables:
-                    items = E.item_deltas(batch).persist()
-                    self._fold(self.items, items, E.merge_items, batch_id)
-                    items.unpersist()
-                self.seen.remember(batch, batch_id)
-            for handler in self.extra_handlers:
-                handler(batch, batch_id)
-            now = datetime.now(timezone.utc).replace(tzinfo=None)
-            stats = self.spark.createDataFrame([(batch_id, n_events, now)], "batch_id long, events long, processed_at timestamp")
-            stats.write.mode("errorifexists").parquet(f"{self.base}/stats/attempt={uuid.uuid4().hex[:12]}")
-        finally:
-            batch.unpersist()
+    def write(self, name: str) -> Handler:
+        def write(changed: DataFrame, batch_id: int) -> None:
+            changed.withColumns({"batch": F.lit(batch_id).cast("long"), "processed_at": F.current_timestamp()}).write.parquet(f"{self.base}/{name}/{_attempt(batch_id)}")
 
-    def report(self) -> DataFrame:
-        """Events processed and the last processing time over all committed batches.
+        return write
+
+    def changes(self, name: str) -> DataFrame:
+        return _last_attempts(self.spark, f"{self.base}/{name}", self.schemas[name])
 
-        A batch replayed after a failure has several stats attempts; it counts once.
-        """
-        per_batch = self.spark.read.parquet(f"{self.base}/stats").groupBy("batch_id").agg(
-            F.max("events").alias("events"), F.max("processed_at").alias("processed_at")
-        )
-        return per_batch.agg(
-            F.count(F.lit(1)).alias("batches"), F.sum("events").alias("events_processed"),
-            F.max("processed_at").alias("last_processed_at"),
-        )
+    def read(self, name: str) -> DataFrame:
+        key, columns = TOTALS[name][0], self.schemas[name].names[:-2]
+        return latest_per_key(self.changes(name), [key], [c for c in columns if c != key], ["batch"]).select(columns)
+
+    def report(self) -> DataFrame:
+        """Batches that changed a user, all events that are in the users' totals, and the time of the last change."""
+        events = self.read("users").agg(F.sum(F.col("total_impressions") + F.col("total_clicks") + F.col("total_ratings"))).first()[0] or 0
+        return self.changes("users").agg(F.countDistinct("batch").alias("batches"), F.lit(events).alias("events_processed"), F.max("processed_at").alias("last_processed_at"))
 
 
 @dataclass
 class FeatureRun:
-    users: DataFrame
-    items: DataFrame
     sink: FeatureSink
 
+    @property
+    def users(self) -> DataFrame:
+        return self.sink.read("users")
+
+    @property
+    def items(self) -> DataFrame:
+        return self.sink.read("items")
+
+    @property
+    def ratings(self) -> DataFrame:
+        return self.sink.read("ratings")
+
 
 def run_feature_stream(raw_stream: DataFrame, base: str, checkpoint: str, n: int = E.RECENT_N,
                        extra_handlers: Sequence[Handler] = (), tables: Sequence[str] = ("users", "items")) -> FeatureRun:
-    """Process everything available in ``raw_stream`` and return the published tables."""
-    spark = raw_stream.sparkSession
-    sink = FeatureSink(spark, base, n, extra_handlers, tables)
-    clean = E.tag_events(raw_stream).events
-    _run(clean.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    users = sink.users.read()
-    items = sink.items.read()
-    if users is None:
-        users = spark.createDataFrame([], "user_id long, total_impressions long, total_clicks long, total_ratings long, "
-                                          f"last_event_ts timestamp, last_rating_ts timestamp, buffer {E.BUFFER_TYPE}")
-    if items is None:
-        items = spark.createDataFrame([], "item_id long, views long, clicks long")
-    return FeatureRun(users, items, sink)
+    """Process everything available in ``raw_stream`` and return the published tables.
+
+    ``tables`` names the totals to keep: users, items or ratings.  Replayed deliveries count once: the ids seen so far
+    are in the state too, without a watermark, as no event is dropped for being old.  ``extra_handlers`` get every
+    batch of clean events; one that raises fails the batch.
+    """
+    events = E.tag_events(raw_stream).events.dropDuplicates(["event_id"])
+    streams = {name: TOTALS[name][1](events, n) for name in tables}
+    sink = FeatureSink(raw_stream.sparkSession, base, {name: stream.schema for name, stream in streams.items()})
+    for name, stream in streams.items():
+        _run(stream.writeStream.foreachBatch(sink.write(name)).option("checkpointLocation", f"{checkpoint}/{name}").outputMode("update"))
+    if extra_handlers:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            for handler in extra_handlers:
+                handler(batch, batch_id)
+
+        _run(events.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/handlers").outputMode("append"))
+    return FeatureRun(sink)
 
 
 @dataclass
@@ -143,10 +139,10 @@ def run_normalize_stream(raw_stream: DataFrame, base: str) -> NormalizeRun:
             tagged = E.tag_events(batch)
             split = seen.split(tagged.events, batch_id)
             new = split.events.persist()
-            attempt = f"{batch_id:012d}-{time.time_ns():020d}"
+            attempt = _attempt(batch_id)
             set_aside = tagged.quarantined.unionByName(split.quarantined)
-            new.drop("day").write.mode("errorifexists").parquet(f"{base}/events/batch-{attempt}")
-            set_aside.write.mode("errorifexists").parquet(f"{base}/quarantine/batch-{attempt}")
+            new.drop("day").write.mode("errorifexists").parquet(f"{base}/events/{attempt}")
+            set_aside.write.mode("errorifexists").parquet(f"{base}/quarantine/{attempt}")
             seen.remember(new, batch_id)
             new.unpersist()
         finally:
@@ -157,12 +153,7 @@ def run_normalize_stream(raw_stream: DataFrame, base: str) -> NormalizeRun:
     empty = E.tag_events(raw)
     schemas = {"events": empty.events.select(*E.EVENT_COLUMNS).schema, "quarantine": empty.quarantined.schema}
 
-    def read(name: str) -> DataFrame:
-        last = {f.split("-")[1]: f for f in complete_subfolders(f"{base}/{name}", "batch-")}
-        reader = spark.read.schema(schemas[name])
-        return reader.parquet(*[f"{base}/{name}/{f}" for f in last.values()]) if last else spark.createDataFrame([], schemas[name])
-
-    return NormalizeRun(read("events"), read("quarantine"))
+    return NormalizeRun(*[_last_attempts(spark, f"{base}/{name}", schema) for name, schema in schemas.items()])
 
 
 class EmbeddingSink:

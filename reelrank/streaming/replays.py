@@ -34,7 +34,7 @@ class SeenEvents:
         return Normalized(known.where(new).select(*EVENT_COLUMNS, "day"), known.where(~new).select(*events.columns, F.lit("replay").alias("reason")))
 
     def remember(self, new: DataFrame, batch_id: int) -> None:
-        new.select("event_id", F.lit(batch_id).cast("long").alias("batch"), "day").write.mode("append").partitionBy("day").parquet(self.path)
+        new.select("event_id", F.lit(batch_id).cast("long").alias("batch"), "day").hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
 
     def _read(self) -> DataFrame:
         empty = self.spark.createDataFrame([], "event_id long, batch long, day string")
