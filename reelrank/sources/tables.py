@@ -68,10 +68,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    from ..session import is_local_path, local_path
-
-    import os
-
-    if is_local_path(path) and os.path.isfile(local_path(path)):
+    # a stream reads folders, so a table of one file is read as the file of that name in its folder
+    if [file.rsplit("/", 1)[-1] for file in spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()] == [f"{name}.parquet"]:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
