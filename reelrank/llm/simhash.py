@@ -144,10 +144,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, doc
 
     All columns of ``docs`` pass through.  Repeated rows of one document count as one group.
     """
-    key = {"_id": F.coalesce(F.col(doc_id).cast("string"), F.lit("")), "_text": F.xxhash64(text)}
-    slim = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_body"), *[c.alias(n) for n, c in key.items()])
-    marked = written(fingerprints(slim, width, "_body", ("_doc", "_id", "_text")), "simhash-fingerprints")
-    groups = near_duplicate_groups(marked, distance, "_doc")
-    best = groups.groupBy("root").agg(F.min(F.struct(F.col("_doc").isNull(), "_doc", "_id", "_text")).alias("best"))
-    kept = docs.withColumns(key).join(best.select("best._id", "best._text"), ["_id", "_text"], "left_semi")
-    return kept.dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    row = F.col("row")
+    docs = docs.select(F.struct("*").alias("row")).select(
+        "row", row[doc_id].alias("doc"), F.coalesce(row[doc_id].cast("string"), F.lit("")).alias("id"), F.xxhash64(row[text]).alias("hash"))
+    marked = written(fingerprints(docs.select("doc", "id", "hash", row[text].alias("body")), width, "body", ("doc", "id", "hash")), "simhash-fingerprints")
+    groups = near_duplicate_groups(marked, distance, "doc")
+    best = groups.groupBy("root").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "id", "hash")).alias("best"))
+    kept = docs.join(best.select("best.id", "best.hash"), ["id", "hash"], "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("row.*")

@@ -21,3 +21,11 @@ def test_written_mix_alternates_sources_as_scheduled(spark):
     points = reversed_bits(np.arange(256), 8)
     assert 128 < ends[-1] <= 256
     assert found == ["abc"[np.searchsorted(ends, p, side="right")] for p in points if p < ends[-1]]
+
+
+def test_near_duplicate_stage_keeps_every_column(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(1, text, "mongo-77", "kept", 5), (2, text, "mongo-78", "gone", 6), (3, "quite another text of a few words", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _text string, hash int")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == [rows[0], rows[2]]
