@@ -150,4 +150,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 names=["doc_id", "start", "n_tokens", "ids"])
             at = to
 
-    return files.repartition("file_no").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # a stated number of partitions, since Spark merges small ones otherwise: one task a file
+    return files.repartitionByRange(max(1, files.count()), "file_no").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
