@@ -23,6 +23,7 @@ MAX_CODES = 1024
 CELL_ROWS = 128
 LEAST_CANDIDATES = 1024
 BLOCK_ROWS = 4096
+QUERY_ROWS = 1 << 14
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -88,20 +89,32 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def sample_vectors(vectors: DataFrame, count: int, rows: int) -> DataFrame:
+    """At most ``rows`` of the ``count`` vectors, by the hash of their ids.
+
+    A threshold leaves little more than the sample before it is sorted: a sorted limit alone would send
+    that many rows from every task to the driver.
+    """
+    share = min(1.0, (1.1 * rows + 100) / max(1, count))
+    return vectors.withColumn("h", F.xxhash64("vec_id")).where(F.col("h") <= min(2**63 - 1, int(share * 2**64) - 2**63)).orderBy("h").limit(rows)
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.95, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``k`` nearest found for every row of (vec_id, embedding) that the condition ``queries`` selects.
 
     Returns (query_id, rank, vec_id, score): Euclidean distance in double precision, nearest first, ties
     to the smaller vec_id, rows with the query's own id left out.  All usable vectors of the most common
-    length are indexed; others take no part.  The codebooks come from at most ``sample_rows`` vectors, as
+    length are indexed; others and rows without an id take no part.  Repeated rows count once; if an id
+    has several vectors, the smallest one asks and each of them can be found.  The codebooks come from at most ``sample_rows`` vectors, as
     does the share of vectors to compare that reaches the wanted ``recall``; the cell counts come from all.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", queries.alias("asks")).where(usable(F.col("embedding")))
-    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", queries.alias("asks")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).agg(F.count(F.lit(1)).alias("count"), F.count_if("asks").alias("asks"))
+    lengths = lengths.orderBy(F.desc("count"), "n").first()
     if lengths is None or lengths.n < 2:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("embedding") == lengths.n)
-    sample = np.array([r.embedding for r in vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).collect()], np.float64)
+    sample = np.array([r.embedding for r in sample_vectors(vectors, lengths["count"], sample_rows).collect()], np.float64)
     codes = min(MAX_CODES, len(sample), max(1, math.isqrt(lengths["count"] // CELL_ROWS)))
     half = lengths.n // 2
     books = train_codebook(sample[:, :half], codes), train_codebook(sample[:, half:], codes)
@@ -115,8 +128,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(i * codes + j)], names=["vec_id", "embedding", "asks", "cell"])
 
     # of equal vectors only the k + 1 smallest ids can be among the nearest; queries are all kept
-    order = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    index = written(vectors.select("vec_id", "embedding").withColumn("order", order).where(F.col("order") <= k + 1).withColumn("asks", F.lit(False))
+    order = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    index = written(vectors.select("vec_id", "embedding").withColumn("order", order).where(F.col("order") <= k + 1)
+                    .dropDuplicates(["embedding", "vec_id"]).withColumn("asks", F.lit(False))
                     .select("vec_id", "embedding", "asks").mapInArrow(assign, vectors.schema.add("cell", "long")).drop("asks"), "multi-index")
     counts = np.zeros((codes, codes), np.int64)
     for row in index.groupBy("cell").count().collect():  # at most MAX_CODES squared
@@ -141,12 +155,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.
                  pa.array(rows["cells"], pa.list_(pa.int64()))], names=["row", "block", "query_id", "query", "cells"])
 
     element = vectors.schema["embedding"].dataType.simpleString()
-    asked = vectors.where("asks").select("vec_id", "embedding").mapInArrow(
+    asked = vectors.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding")).mapInArrow(
         route, f"row long, block long, query_id long, query {element}, cells array<long>")
+    # neither side of a group grows with the table: queries are split too, and each part meets a copy of the block
+    parts = max(1, math.ceil(lengths.asks / QUERY_ROWS))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
     # cells with the same first centroid are a row of the index and searched together, so a query meets each row once
     index = index.withColumn("row", F.floor(F.col("cell") / codes))
     sizes = index.groupBy("row").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     blocks = index.join(sizes, "row").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -161,6 +179,6 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.
                 out.append((np.full(len(best), query_id), ids[seen[best]], distances[best]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
-    found = asked.groupBy("row", "block").cogroup(blocks.groupBy("row", "block")).applyInArrow(compare, FOUND)
+    found = asked.groupBy("row", "block", "part").cogroup(blocks.groupBy("row", "block", "part")).applyInArrow(compare, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
