@@ -3,21 +3,20 @@
 Generalised advantage estimation (Schulman et al., 2016) runs backwards over
 each trajectory: delta_t = r_t + gamma * v_{t+1} * (1 - done_t) - v_t and
 A_t = delta_t + gamma * lambda * (1 - done_t) * A_{t+1}, with A and v zero
-after the last row.  ``delta`` needs only the next row, so it is a window
-``lead``; the recursion itself is a first-order scan, run per trajectory in an
-Arrow batch with NumPy.  A trajectory is one episode, bounded by the
-environment's horizon, so one task per trajectory holds it comfortably.
+after the last row.  Each step is linear in the one behind it, so steps
+compose: a trajectory is cut into stretches of bounded length, every stretch is
+folded on its own, and what lies behind it enters as one number.  A log of any length
+is thus spread over many tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAMMA = 0.99
 LAMBDA = 0.95
+STRETCH_STEPS = 1024
 
 
 def clean_steps(steps: DataFrame) -> DataFrame:
@@ -27,39 +26,54 @@ def clean_steps(steps: DataFrame) -> DataFrame:
     )
 
 
-def _with_delta(rows: DataFrame, keys: list[str], gamma: float) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("step")
-    v_next = F.coalesce(F.lead("value").over(w), F.lit(0.0))
-    not_done = 1.0 - F.col("done").cast("double")
-    return rows.withColumn("delta", F.col("reward") + F.lit(gamma) * v_next * not_done - F.col("value")).withColumn(
-        "carry", F.lit(gamma) * not_done
-    )
+def _stretch() -> Column:
+    return F.floor(F.col("step") / STRETCH_STEPS)
+
+
+def _add_advantages(rows: DataFrame, key: str, gamma: float, lam: float) -> DataFrame:
+    """Add ``advantage`` to (key, stretch, step, reward, value, done, ...), one row per key and step."""
+    inner = [c for c in rows.columns if c not in (key, "stretch", "step")]
+    listed = rows.groupBy(key, "stretch").agg(F.sort_array(F.collect_list(F.struct("step", *inner)), asc=False).alias("steps"))
+
+    def back(behind: Column, s: Column) -> Column:
+        open_ = 1.0 - s["done"].cast("double")
+        advantage = s["reward"] + gamma * behind["value"] * open_ - s["value"] + gamma * open_ * lam * behind["advantage"]
+        share = open_ * F.when(F.size(behind["solved"]) == 0, 1.0).otherwise(gamma * lam * behind["share"])
+        solved = F.concat(behind["solved"], F.array(F.struct(advantage.alias("advantage"), share.alias("share"))))
+        return F.struct(advantage.alias("advantage"), s["value"].alias("value"), share.alias("share"), solved.alias("solved")).cast(state)
+
+    # ``share``: how much of what lies behind the stretch reaches a row
+    state = "struct<advantage: double, value: double, share: double, solved: array<struct<advantage: double, share: double>>>"
+    start = F.struct(F.lit(0.0).alias("advantage"), F.lit(0.0).alias("value"), F.lit(1.0).alias("share"), F.array().alias("solved")).cast(state)
+    folded = listed.withColumn("f", F.aggregate("steps", start, back))
+    carried = folded.join(_carried(folded.select(key, "stretch", "f.advantage", "f.value", "f.share"), key, gamma, lam), [key, "stretch"], "left")
+    whole = F.zip_with("steps", "f.solved", lambda s, f: F.struct(s.alias("s"), (f["advantage"] + f["share"] * F.coalesce("carry", F.lit(0.0))).alias("advantage")))
+    return carried.select(key, F.inline(whole)).select(key, "s.*", "advantage")
 
 
-def _scan(lam: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("step", kind="stable")
-        delta = pdf["delta"].to_numpy(dtype=float)
-        carry = (pdf["carry"].to_numpy(dtype=float) * lam).tolist()
-        out = np.empty(len(delta))
-        acc = 0.0
-        d = delta.tolist()
-        for i in range(len(d) - 1, -1, -1):
-            acc = d[i] + carry[i] * acc
-            out[i] = acc
-        pdf = pdf.drop(columns=["delta", "carry"])
-        pdf["advantage"] = out
-        return pdf
+def _carried(stretches: DataFrame, key: str, gamma: float, lam: float) -> DataFrame:
+    """(key, stretch, carry): what the rows behind a stretch add to its last row.
 
-    return run
+    ``stretches`` has the first row's advantage, value and share of each.  Only keys with several take part.
+    """
+    listed = stretches.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("stretch", "advantage", "value", "share")), asc=False).alias("s"))
+
+    def back(behind: Column, s: Column) -> Column:
+        carry = gamma * s["value"] + gamma * lam * (s["advantage"] + s["share"] * behind["carry"])
+        known = F.concat(behind["known"], F.array(F.struct(s["stretch"].alias("stretch"), behind["carry"].alias("carry"))))
+        return F.struct(carry.alias("carry"), known.alias("known")).cast(state)
+
+    state = "struct<carry: double, known: array<struct<stretch: bigint, carry: double>>>"
+    start = F.struct(F.lit(0.0).alias("carry"), F.array().alias("known")).cast(state)
+    return listed.where(F.size("s") > 1).select(key, F.inline(F.aggregate("s", start, back)["known"]))
 
 
 def trajectory_advantages(steps: DataFrame, gamma: float = GAMMA, lam: float = LAMBDA) -> DataFrame:
     """Advantage of every (traj_id, step) of every trajectory."""
-    rows = _with_delta(clean_steps(steps), ["traj_id"], gamma).select("swarm_id", "traj_id", "step", "delta", "carry")
-    return rows.groupBy("traj_id").applyInPandas(
-        _scan(lam), "swarm_id long, traj_id long, step int, advantage double"
-    )
+    # one shuffle serves the removal of repeats and the lists of steps
+    rows = steps.withColumn("stretch", _stretch()).repartition("traj_id", "stretch").dropDuplicates(["traj_id", "stretch", "step"])
+    rows = rows.select("swarm_id", "traj_id", "stretch", "step", "reward", F.coalesce("value", F.lit(0.0)).alias("value"), "done")
+    return _add_advantages(rows, "traj_id", gamma, lam).select("swarm_id", "traj_id", "step", "advantage")
 
 
 def swarm_steps(steps: DataFrame, reward_agg: str = "mean", value_agg: str = "mean") -> DataFrame:
@@ -75,10 +89,8 @@ def swarm_steps(steps: DataFrame, reward_agg: str = "mean", value_agg: str = "me
 def swarm_advantages(steps: DataFrame, gamma: float = GAMMA, lam: float = LAMBDA,
                      reward_agg: str = "mean", value_agg: str = "mean") -> DataFrame:
     """The advantage recursion over each swarm's per-step mean (or summed) reward and value."""
-    rows = _with_delta(swarm_steps(steps, reward_agg, value_agg), ["swarm_id"], gamma)
-    return rows.groupBy("swarm_id").applyInPandas(
-        _scan(lam), "swarm_id long, step int, reward double, value double, done boolean, advantage double"
-    )
+    rows = swarm_steps(steps, reward_agg, value_agg).withColumn("stretch", _stretch())
+    return _add_advantages(rows, "swarm_id", gamma, lam).select("swarm_id", "step", "reward", "value", "done", "advantage")
 
 
 def trajectory_metrics(steps: DataFrame, gamma: float = GAMMA, lam: float = LAMBDA) -> DataFrame:
