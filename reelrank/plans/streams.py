@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_dir
-from ..sources.tables import stream_table
+from ..sources.tables import read_table, stream_table
 from ..streaming import events as E
 from ..streaming import jobs as S
 
@@ -54,13 +54,18 @@ def stream_embedding_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def event_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lateness of clean events per type: percentiles, maximum and share over an hour late."""
-    from ..sources.tables import read_table
-
     return E.arrival_lag(read_table(spark, root, "feed_events"))
 
 
 def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Daily impressions, clicks, ratings, active users and click-through rate by event time."""
-    from ..sources.tables import read_table
-
     return E.daily_engagement(read_table(spark, root, "feed_events"))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's visits; the visits and each user's average length are written."""
+    base = job_dir(spark, "user-sessions")
+    E.user_sessions(E.normalize_events(read_table(spark, root, "feed_events")).events).write.parquet(f"{base}/sessions")
+    sessions = spark.read.parquet(f"{base}/sessions")
+    E.session_lengths(sessions).write.parquet(f"{base}/session_lengths")
+    return sessions

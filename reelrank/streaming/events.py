@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -166,3 +166,31 @@ def daily_engagement(raw: DataFrame) -> DataFrame:
         F.to_date(F.col("w.start")).alias("day"), "impressions", "clicks", "ratings", "active_users",
         F.when(F.col("impressions") > 0, F.col("clicks") / F.col("impressions")).alias("ctr"),
     )
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's clean events grouped into visits: a longer pause than ``gap_seconds`` starts a new one.
+
+    Events are first joined into pieces within a day, then pieces into visits, so a very active user's
+    events are spread over many tasks and only their few pieces meet.
+    """
+    pause = F.make_dt_interval(secs=F.lit(gap_seconds))
+    by_time = Window.partitionBy("user_id", "day").orderBy("event_ts")
+    rows = events.select("user_id", "event_ts", (F.col("event_type") == "click").cast("long").alias("clicks"), F.to_date("event_ts").alias("day"))
+    rows = rows.groupBy("user_id", "day", "event_ts").agg(F.count(F.lit(1)).alias("n"), F.sum("clicks").alias("clicks"))
+    begins = F.coalesce(F.col("event_ts") > F.lag("event_ts").over(by_time) + pause, F.lit(True)).cast("int")
+    pieces = rows.withColumn("begins", begins).withColumn("piece", F.sum("begins").over(by_time)).groupBy("user_id", "day", "piece").agg(
+        F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.sum("n").alias("n"), F.sum("clicks").alias("clicks"))
+    by_start = Window.partitionBy("user_id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("end").over(by_start) + pause, F.lit(True)).cast("int")
+    return pieces.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(by_start)).groupBy("user_id", "visit").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").alias("n_events"), F.sum("clicks").alias("n_clicks")).drop("visit")
+
+
+def session_lengths(sessions: DataFrame) -> DataFrame:
+    """(user_id, avg_session_length): mean seconds from a visit's first event to its last, visits of one event included."""
+    seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
+    return sessions.groupBy("user_id").agg(F.avg(seconds).alias("avg_session_length"))

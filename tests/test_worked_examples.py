@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from reelrank.operators import experiments, features, profiles, trajectories
 from reelrank.sources.tables import SCHEMAS
+from reelrank.streaming import events
 
 
 def _steps(spark, rows):
@@ -165,3 +167,28 @@ def test_swarm_advantages_with_sums(spark):
     rows = [(5, 1, 0, 1.0, 0.0, False), (5, 2, 0, 3.0, 1.0, True)]
     (row,) = trajectories.swarm_advantages(_steps(spark, rows), reward_agg="sum", value_agg="sum").collect()
     assert (row.reward, row.value) == (4.0, 1.0) and row.advantage == pytest.approx(3.0)
+
+
+@pytest.mark.parametrize("gamma, lam", [(0.99, 0.95), (1.0, 1.0), (0.9, 0.0)])
+def test_long_trajectories_are_solved_in_stretches(spark, monkeypatch, gamma, lam):
+    monkeypatch.setattr(trajectories, "STRETCH_STEPS", 4)
+    draw = random.Random(3)
+    rows = [(1, t, s, draw.random(), draw.random(), draw.random() < 0.1) for t in range(3) for s in range(60) if draw.random() < 0.8]
+    want = {}
+    for t in range(3):
+        advantage = value = 0.0
+        for _, _, s, r, v, done in reversed([x for x in rows if x[1] == t]):
+            advantage = r - v + (0.0 if done else gamma * value + gamma * lam * advantage)
+            want[t, s], value = advantage, v
+    found = trajectories.trajectory_advantages(_steps(spark, rows), gamma, lam)
+    assert "Pandas" not in found._jdf.queryExecution().toString()
+    assert {(r.traj_id, r.step): r.advantage for r in found.collect()} == pytest.approx(want)
+
+
+def test_visits_join_late_events_and_cross_midnight(spark):
+    at = lambda h, m, s=0: dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h, minutes=m, seconds=s)
+    rows = [(1, at(23, 20), "click"), (1, at(23, 50), "impression"), (1, at(24, 20), "rating"), (1, at(24, 50, 1), "click"), (2, at(1, 0), "click"), (2, at(1, 0), "click")]
+    sessions = events.user_sessions(spark.createDataFrame(rows, "user_id long, event_ts timestamp, event_type string"))
+    found = sorted((r.user_id, (r.session_end - r.session_start).total_seconds(), r.n_events, r.n_clicks) for r in sessions.collect())
+    assert found == [(1, 0.0, 1, 1), (1, 3600.0, 3, 1), (2, 0.0, 2, 2)]
+    assert {r.user_id: r.avg_session_length for r in events.session_lengths(sessions).collect()} == {1: 1800.0, 2: 0.0}
