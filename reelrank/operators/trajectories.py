@@ -40,7 +40,7 @@ def _add_advantages(rows: DataFrame, key: str, gamma: float, lam: float) -> Data
         advantage = s["reward"] + gamma * behind["value"] * open_ - s["value"] + gamma * open_ * lam * behind["advantage"]
         share = open_ * F.when(F.size(behind["solved"]) == 0, 1.0).otherwise(gamma * lam * behind["share"])
         solved = F.concat(behind["solved"], F.array(F.struct(advantage.alias("advantage"), share.alias("share"))))
-        return F.struct(advantage.alias("advantage"), s["value"].alias("value"), share.alias("share"), solved.alias("solved")).cast(state)
+        return F.struct(advantage.alias("advantage"), s["value"].alias("value"), share.alias("share"), solved.alias("solved"))
 
     # ``share``: how much of what lies behind the stretch reaches a row
     state = "struct<advantage: double, value: double, share: double, solved: array<struct<advantage: double, share: double>>>"
@@ -61,7 +61,7 @@ def _carried(stretches: DataFrame, key: str, gamma: float, lam: float) -> DataFr
     def back(behind: Column, s: Column) -> Column:
         carry = gamma * s["value"] + gamma * lam * (s["advantage"] + s["share"] * behind["carry"])
         known = F.concat(behind["known"], F.array(F.struct(s["stretch"].alias("stretch"), behind["carry"].alias("carry"))))
-        return F.struct(carry.alias("carry"), known.alias("known")).cast(state)
+        return F.struct(carry.alias("carry"), known.alias("known"))
 
     state = "struct<carry: double, known: array<struct<stretch: bigint, carry: double>>>"
     start = F.struct(F.lit(0.0).alias("carry"), F.array().alias("known")).cast(state)

@@ -180,10 +180,9 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     pause = F.make_dt_interval(secs=F.lit(gap_seconds))
     by_time = Window.partitionBy("user_id", "day").orderBy("event_ts")
     rows = events.select("user_id", "event_ts", (F.col("event_type") == "click").cast("long").alias("clicks"), F.to_date("event_ts").alias("day"))
-    rows = rows.groupBy("user_id", "day", "event_ts").agg(F.count(F.lit(1)).alias("n"), F.sum("clicks").alias("clicks"))
     begins = F.coalesce(F.col("event_ts") > F.lag("event_ts").over(by_time) + pause, F.lit(True)).cast("int")
     pieces = rows.withColumn("begins", begins).withColumn("piece", F.sum("begins").over(by_time)).groupBy("user_id", "day", "piece").agg(
-        F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.sum("n").alias("n"), F.sum("clicks").alias("clicks"))
+        F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("clicks").alias("clicks"))
     by_start = Window.partitionBy("user_id").orderBy("start")
     begins = F.coalesce(F.col("start") > F.lag("end").over(by_start) + pause, F.lit(True)).cast("int")
     return pieces.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(by_start)).groupBy("user_id", "visit").agg(
