@@ -61,6 +61,13 @@ def test_groups_lose_no_link(spark, monkeypatch, limit):
     assert all(r.component_id == wanted[r.doc_id] for r in got)
 
 
+def test_groups_are_found_without_broadcasts(spark):
+    """The tables grow with the documents, so none may be gathered in the driver, however small it looks on disk."""
+    marked = written(spark.createDataFrame([(i, i * 7) for i in range(50)], "doc_id long, fingerprint long"), "test")
+    plan = simhash.near_duplicate_groups(marked)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
