@@ -17,8 +17,8 @@ from reelrank.llm.tables import word_count, written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity is below the limit."""
     lexicon = jobs.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.score_documents(docs.select(F.struct("*").alias("row"), "text"), lexicon)
-    return scored.where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return toxicity.score_documents(docs, lexicon, to=score).where(F.col(score) < jobs.TOXIC_FROM).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
