@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from reelrank.functions.replies import item_id_of, phrases_from_reply, picks_from_reply
-from reelrank.operators import hybrid
+from reelrank.operators import hybrid, search
 from reelrank.plans import hybrid as jobs
 from reelrank.sources.tables import SCHEMAS
 
@@ -109,3 +110,15 @@ def test_odd_replies_do_not_stop_the_job(spark):
     assert len(got[0].p) == 2 and got[0].p[0].startswith("caf")
     assert [k.item_id for k in got[1].k] == [-7]
     assert got[2].p is None and got[2].k == [] and got[3].k == []
+
+
+def test_matches_of_common_terms_are_never_rows(spark, monkeypatch):
+    """Every text matches every movie here, yet only the best of a block leave its task."""
+    monkeypatch.setattr(search, "TEXT_BLOCK", 7)
+    monkeypatch.setattr(search, "ITEM_BLOCK", 30)
+    movies = spark.createDataFrame([(i, f"robot number{i % 10}", "Drama") for i in range(100)], SCHEMAS["movies"])
+    texts = spark.createDataFrame([(f"robot number{i}",) for i in range(10)] + [("nothing alike",), (None,)], "text string")
+    hits = search.search_texts(texts, search.tfidf_index(movies), 5)
+    assert not re.search(r"keys=\[text#\d+, item_id", hits._jdf.queryExecution().executedPlan().toString())
+    found = {(r.text, r["rank"]): r.item_id for r in hits.collect()}
+    assert found == {(f"robot number{i}", rank): i + 10 * (rank - 1) for i in range(10) for rank in range(1, 6)}
