@@ -28,6 +28,7 @@ SCORE_SCALE = 1e9  # scores are ranked after rounding to 9 decimals
 BROADCAST_INDEX_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK = 1024
 ITEM_BLOCK = 8192
+QUERY_ROWS = 256  # queries scored at once, so a task holds few scores however many queries it reads
 INDEX_CUTOFF = datetime(2024, 6, 16, tzinfo=timezone.utc)
 
 
@@ -130,11 +131,14 @@ def block_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, chunk:
     """Top-k ids and scores of every query row over all items, scanning items in chunks."""
     srt = np.argsort(ids, kind="stable")
     items, ids = items[srt], ids[srt]
-    best = None
-    for start in range(0, len(ids), chunk):
-        part = _chunk_topk(q, items[start:start + chunk], ids[start:start + chunk], k, metric)
-        best = part if best is None else _merge_topk(best, part, k)
-    return best
+    found = []
+    for at in range(0, len(q), QUERY_ROWS):
+        best = None
+        for start in range(0, len(ids), chunk):
+            part = _chunk_topk(q[at:at + QUERY_ROWS], items[start:start + chunk], ids[start:start + chunk], k, metric)
+            best = part if best is None else _merge_topk(best, part, k)
+        found.append(best)
+    return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -164,3 +165,16 @@ def test_empty_index(spark):
     ivf, cents = V.build_ivf_index(items)
     assert cents == [] and ivf.count() == 0
     assert V.knn_ivf(queries, ivf, cents, k=10).count() == 0
+
+
+def test_scores_of_many_queries_are_never_held_at_once():
+    """All scores of these queries would take 250 MB in each of several arrays."""
+    draw = np.random.default_rng(1)
+    queries, items = draw.normal(size=(4000, 8)), draw.normal(size=(8000, 8))
+    tracemalloc.start()
+    ids, scores, _ = V.block_topk(queries, items, np.arange(8000), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    best = np.argsort(-(queries[::500] @ items.T), axis=1)[:, :5]
+    assert (ids[::500] == best).all() and scores.shape == (4000, 5)
