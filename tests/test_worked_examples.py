@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -131,6 +132,15 @@ def test_best_before_matches_plain_scan(spark, length):
     assert got == want
 
 
+def test_genre_candidates_group_no_user_item_pairs(spark):
+    """Pairs are many times the users, so a task that groups them needs memory that grows with the table."""
+    movies = spark.createDataFrame([(1, "A", "Drama|War"), (2, "B", "War|Drama"), (3, "C", "Drama"), (4, "D", "War")], SCHEMAS["movies"])
+    ratings = spark.createDataFrame([(1, 1, 5.0, 1), (2, 2, 4.0, 2), (2, 3, 3.0, 3), (2, 4, 3.0, 4)], SCHEMAS["ratings"])
+    got = profiles.genre_candidates(ratings, ratings, movies)
+    assert not re.search(r"keys=\[user_id#\d+L?, item_id", got._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.user_id, r["rank"], r.item_id) for r in got.collect()) == [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 1, 1)]
+
+
 @pytest.mark.parametrize("light", [0, 3, 1000])
 def test_genre_candidates_exclude_seen_matches_full_scan(spark, light):
     import os
