@@ -32,7 +32,8 @@ class Normalized:
 
 
 def _reason() -> tuple[Column, Column]:
-    kind = F.lower(trim_ws(F.col("event_type")))
+    kind = F.col("event_type")
+    kind = F.when(kind.isin(*EVENT_TYPES), kind).otherwise(F.lower(trim_ws(kind)))  # most types need no trimming
     reason = (
         F.when(kind.isNull() | ~kind.isin(*EVENT_TYPES), F.lit("unknown_type"))
         .when(F.col("user_id").isNull() | (F.col("user_id") == 0), F.lit("missing_user"))
@@ -58,9 +59,17 @@ def tag_events(raw: DataFrame) -> Normalized:
 
 
 def normalize_events(raw: DataFrame) -> Normalized:
-    """Clean events of a static table, one per event_id, and the rows set aside."""
+    """Clean events of a static table, one per event_id, and the rows set aside.
+
+    Replays are few, so events are dealt by their id first and not searched for replays where they are read.
+    The type is a number meanwhile: rows of fixed size are hashed, not sorted.
+    """
     tagged = tag_events(raw)
-    return Normalized(tagged.events.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS), tagged.quarantined)
+    types = F.array(*map(F.lit, EVENT_TYPES))
+    numbered = tagged.events.select(*EVENT_COLUMNS).withColumn("event_type", F.array_position(types, F.col("event_type")).cast("int"))
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number stays: joined parts would take much memory
+    once = numbered.repartition(parts, "event_id").dropDuplicates(["event_id"])
+    return Normalized(once.withColumn("event_type", F.element_at(types, F.col("event_type"))), tagged.quarantined)
 
 
 USER_COLUMNS = ("user_id long, total_impressions long, total_clicks long, total_ratings long, "

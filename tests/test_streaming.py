@@ -128,3 +128,13 @@ def test_event_arrival_lag_against_exact_quantiles(spark):
             lo = lags[max(0, int(q * len(lags)) - 2 - len(lags) // 10000)]
             hi = lags[min(len(lags) - 1, int(q * len(lags)) + 2 + len(lags) // 10000)]
             assert lo <= v <= hi
+
+
+def test_replays_are_hashed_after_the_shuffle(spark):
+    rows = [(i % 50, kind, 1 + i % 3, 7, 4.0, None, None) for i, kind in enumerate(["click", " Rating ", "IMPRESSION", "share", None] * 20)]
+    raw = spark.createDataFrame(rows, "event_id long, event_type string, user_id long, item_id long, rating double, event_ts timestamp, ingested_at timestamp")
+    events = E.normalize_events(raw).events
+    assert "SortAggregate" not in events._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.event_id, r.event_type) for r in events.collect()) == [
+        (i, ["click", "rating", "impression"][i % 5]) for i in range(50) if i % 5 < 3]
+
