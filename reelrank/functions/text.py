@@ -32,9 +32,8 @@ def tokens(text: Column, stop_words: tuple[str, ...] | None = None) -> Column:
     return F.filter(raw, lambda t: ~F.array_contains(stop_array, t))
 
 
-def terms(text: Column, stop_words: tuple[str, ...] | None = None) -> Column:
-    """Unigrams followed by the bigrams of adjacent kept tokens joined by one space."""
-    toks = tokens(text, stop_words)
+def terms(toks: Column) -> Column:
+    """The ``tokens`` of a text, followed by the bigrams of adjacent ones joined by one space."""
     n = F.size(toks)
     pairs = F.zip_with(
         F.slice(toks, F.lit(1), F.greatest(n - 1, F.lit(0))),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import round9
-from ..functions.text import terms
+from ..functions.text import terms, tokens
 from ..functions.topk import global_top_k, top_k
 
 TEXT_BLOCK = 4096
@@ -40,8 +40,9 @@ def catalog_documents(movies: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame, key: str = "doc_id", stop_words=None) -> DataFrame:
     """(key, term, tf): raw term counts of each document's unigrams and bigrams."""
+    cut = docs.select(key, tokens(F.col("text"), stop_words).alias("_tokens"))  # a column of its own, so each text is cut once
     return (
-        docs.select(key, F.explode(terms(F.col("text"), stop_words)).alias("term"))
+        cut.select(key, F.explode(terms(F.col("_tokens"))).alias("term"))
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -99,7 +100,9 @@ def _best_matches(texts: pa.Table, items: pa.Table, k: int) -> pa.Table:
 
 def search_texts(texts: DataFrame, index: TfidfIndex, k: int, stop_words=None) -> DataFrame:
     """Top-``k`` items per distinct ``text``: (text, rank, item_id, score), score > 0 only."""
-    distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
+    # texts are few bytes but much work: a fixed number of parts keeps them from being joined into one task
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = texts.select("text").where(F.col("text").isNotNull()).repartition(parts, "text").distinct()
     text_blocks, item_blocks = 1 + distinct.count() // TEXT_BLOCK, 1 + index.n_items // ITEM_BLOCK
     qtf = term_counts(distinct, "text", stop_words)
     qw = qtf.join(F.broadcast(index.vocab), "term").select("text", F.struct("term_no", (F.col("tf") * F.col("idf")).alias("w")).alias("t"))

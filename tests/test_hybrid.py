@@ -119,6 +119,8 @@ def test_matches_of_common_terms_are_never_rows(spark, monkeypatch):
     movies = spark.createDataFrame([(i, f"robot number{i % 10}", "Drama") for i in range(100)], SCHEMAS["movies"])
     texts = spark.createDataFrame([(f"robot number{i}",) for i in range(10)] + [("nothing alike",), (None,)], "text string")
     hits = search.search_texts(texts, search.tfidf_index(movies), 5)
-    assert not re.search(r"keys=\[text#\d+, item_id", hits._jdf.queryExecution().executedPlan().toString())
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[text#\d+, item_id", plan)
+    assert re.search(r"hashpartitioning\(text#\d+, \d+\), REPARTITION_BY_NUM", plan)  # else few bytes of texts end up in one task
     found = {(r.text, r["rank"]): r.item_id for r in hits.collect()}
     assert found == {(f"robot number{i}", rank): i + 10 * (rank - 1) for i in range(10) for rank in range(1, 6)}
