@@ -31,6 +31,7 @@ def test_read_archive_skips_bad_lines(spark, folder):
     assert [r[:3] for r in rows] == [(1, 10, 4.0), (2, 11, 3.5), (6, 14, 2.0)]
     assert rows[1][3] == epoch
     assert out.skipped.count() == 4
+    assert not any("member=" in file for file in out.ratings.inputFiles())  # the one task that writes would sort every line
     cat = {r.item_id: (r.title, r.genres, r.release_year) for r in out.catalog.collect()}
     assert cat == {10: ("Caf\xe9 Society (1999)", ["Drama", "Comedy"], 1999), 11: ("No Year", [], 1999)}
 
