@@ -12,6 +12,7 @@ broadcast instead, so the queries are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import numpy as np
@@ -129,8 +130,9 @@ def _merge_topk(a, b, k: int):
 
 def block_topk(q: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, chunk: int = ITEM_BLOCK, metric: str = "ip"):
     """Top-k ids and scores of every query row over all items, scanning items in chunks."""
-    srt = np.argsort(ids, kind="stable")
-    items, ids = items[srt], ids[srt]
+    if (ids[1:] < ids[:-1]).any():
+        srt = np.argsort(ids, kind="stable")
+        items, ids = items[srt], ids[srt]
     found = []
     for at in range(0, len(q), QUERY_ROWS):
         best = None
@@ -189,19 +191,22 @@ def _grid_search(queries: DataFrame, items: DataFrame, k: int, dim: int, q_block
     return qs.groupBy("key", "qb", "ib").cogroup(its.groupBy("key", "qb", "ib")).applyInPandas(score, _OUT_SCHEMA)
 
 
+def _search_batches(batches: Iterable[pd.DataFrame], ids: np.ndarray, items: np.ndarray, k: int, dim: int, metric: str = "ip") -> Iterator[pd.DataFrame]:
+    """The neighbours of a few queries at a time, so a worker never holds those of a whole batch."""
+    for batch in batches:
+        for at in range(0, len(batch) if len(ids) else 0, QUERY_ROWS):
+            few = batch[at:at + QUERY_ROWS]
+            yield _rows(few["qid"].to_numpy(np.int64), block_topk(_matrix(few["vec"], dim), items, ids, k, metric=metric), k)
+
+
 def _broadcast_search(spark: SparkSession, queries: DataFrame, items: DataFrame, k: int, dim: int,
                       metric: str = "ip") -> DataFrame:
-    pdf = items.select("item_id", "vec").toPandas()
+    pdf = items.select("item_id", "vec").toPandas().sort_values("item_id")
     ids = pdf["item_id"].to_numpy(np.int64)
     bc = spark.sparkContext.broadcast((ids, _matrix(pdf["vec"], dim)))
 
     def run(batches):
-        ids_, mat = bc.value
-        for b in batches:
-            if len(b) == 0 or len(ids_) == 0:
-                continue
-            best = block_topk(_matrix(b["vec"], dim), mat, ids_, k, metric=metric)
-            yield _rows(b["qid"].to_numpy(np.int64), best, k)
+        yield from _search_batches(batches, *bc.value, k, dim, metric)
 
     return queries.select("qid", "vec").mapInPandas(run, _OUT_SCHEMA)
 

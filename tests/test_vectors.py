@@ -6,6 +6,7 @@ import os
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,14 @@ def test_scores_of_many_queries_are_never_held_at_once():
     assert peak < 150e6
     best = np.argsort(-(queries[::500] @ items.T), axis=1)[:, :5]
     assert (ids[::500] == best).all() and scores.shape == (4000, 5)
+
+
+def test_neighbours_of_a_batch_leave_in_small_pieces():
+    draw = np.random.default_rng(2)
+    queries, items = draw.normal(size=(1000, 8)), draw.normal(size=(50, 8))
+    batch = pd.DataFrame({"qid": range(1000), "vec": list(queries)})
+    pieces = list(V._search_batches([batch, batch[:0]], np.arange(50), items, 5, 8))
+    assert max(map(len, pieces)) <= 5 * V.QUERY_ROWS
+    found = pd.concat(pieces)
+    assert (found["item_id"].to_numpy().reshape(1000, 5) == np.argsort(-(queries @ items.T), axis=1)[:, :5]).all()
+    assert (found["qid"].to_numpy() == np.repeat(np.arange(1000), 5)).all()
