@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.parts import parts_for
 from ..session import job_dir
 from ..sources.tables import read_table, stream_table
 from ..streaming import events as E
@@ -65,7 +66,8 @@ def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every user's visits; the visits and each user's average length are written."""
     base = job_dir(spark, "user-sessions")
-    E.user_sessions(E.normalize_events(read_table(spark, root, "feed_events")).events).write.parquet(f"{base}/sessions")
+    raw = read_table(spark, root, "feed_events")
+    E.user_sessions(E.normalize_events(raw).events, parts=parts_for(raw)).write.parquet(f"{base}/sessions")
     sessions = spark.read.parquet(f"{base}/sessions")
     E.session_lengths(sessions).write.parquet(f"{base}/session_lengths")
     return sessions

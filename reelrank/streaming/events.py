@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import trim_ws
+from ..functions.parts import parts_for
 
 EVENT_TYPES = ("impression", "click", "rating")
 RECENT_N = 1000
@@ -67,8 +68,7 @@ def normalize_events(raw: DataFrame) -> Normalized:
     tagged = tag_events(raw)
     types = F.array(*map(F.lit, EVENT_TYPES))
     numbered = tagged.events.select(*EVENT_COLUMNS).withColumn("event_type", F.array_position(types, F.col("event_type")).cast("int"))
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number stays: joined parts would take much memory
-    once = numbered.repartition(parts, "event_id").dropDuplicates(["event_id"])
+    once = numbered.repartition(parts_for(raw), "event_id").dropDuplicates(["event_id"])
     return Normalized(once.withColumn("event_type", F.element_at(types, F.col("event_type"))), tagged.quarantined)
 
 
@@ -180,18 +180,21 @@ def daily_engagement(raw: DataFrame) -> DataFrame:
 SESSION_GAP_SECONDS = 1800
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, parts: int | None = None) -> DataFrame:
     """Each user's clean events grouped into visits: a longer pause than ``gap_seconds`` starts a new one.
 
     Events are first joined into pieces within a day, then pieces into visits, so a very active user's
-    events are spread over many tasks and only their few pieces meet.
+    events are spread over many tasks and only their few pieces meet.  Both are dealt into ``parts`` parts,
+    by default the session's shuffle partitions.
     """
+    parts = parts or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pause = F.make_dt_interval(secs=F.lit(gap_seconds))
     by_time = Window.partitionBy("user_id", "day").orderBy("event_ts")
-    rows = events.select("user_id", "event_ts", (F.col("event_type") == "click").cast("long").alias("clicks"), F.to_date("event_ts").alias("day"))
+    rows = events.select("user_id", "event_ts", (F.col("event_type") == "click").cast("long").alias("clicks"), F.to_date("event_ts").alias("day")).repartition(parts, "user_id", "day")
     begins = F.coalesce(F.col("event_ts") > F.lag("event_ts").over(by_time) + pause, F.lit(True)).cast("int")
     pieces = rows.withColumn("begins", begins).withColumn("piece", F.sum("begins").over(by_time)).groupBy("user_id", "day", "piece").agg(
         F.min("event_ts").alias("start"), F.max("event_ts").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("clicks").alias("clicks"))
+    pieces = pieces.repartition(parts, "user_id")
     by_start = Window.partitionBy("user_id").orderBy("start")
     begins = F.coalesce(F.col("start") > F.lag("end").over(by_start) + pause, F.lit(True)).cast("int")
     return pieces.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(by_start)).groupBy("user_id", "visit").agg(
