@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from reelrank.functions.parts import parts_for
 from reelrank.operators import experiments, features, profiles, trajectories
 from reelrank.sources.tables import SCHEMAS
 from reelrank.streaming import events
@@ -202,3 +203,27 @@ def test_visits_join_late_events_and_cross_midnight(spark):
     found = sorted((r.user_id, (r.session_end - r.session_start).total_seconds(), r.n_events, r.n_clicks) for r in sessions.collect())
     assert found == [(1, 0.0, 1, 1), (1, 3600.0, 3, 1), (2, 0.0, 2, 2)]
     assert {r.user_id: r.avg_session_length for r in events.session_lengths(sessions).collect()} == {1: 1800.0, 2: 0.0}
+
+
+def _dealt_by(df, keys, parts):
+    """Whether the plan deals rows by ``keys`` into exactly ``parts`` parts that are never joined."""
+    named = ", ".join(rf"{key}#\d+L?" for key in keys)
+    return re.search(rf"hashpartitioning\({named}, {parts}\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_parts_follow_the_rows(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts_for(spark.range(100)) == 1
+    assert parts_for(spark.range(100 * usual), rows=10) == 10 * usual + 1
+    assert parts_for(spark.range(50_000 * usual)) == usual
+
+
+def test_large_tables_get_more_parts(spark, monkeypatch):
+    """Memory of one task would follow the size of the table otherwise."""
+    for module in (profiles, events):
+        monkeypatch.setattr(module, "parts_for", lambda table: 13)
+    users, ratings, movies, raw = (spark.createDataFrame([], SCHEMAS[name]) for name in ("users", "ratings", "movies", "feed_events"))
+    assert _dealt_by(profiles.genre_candidates(users, ratings.where("ts > rand()"), movies), ["user_id"], 13)
+    assert _dealt_by(events.normalize_events(raw.where("item_id > rand()")).events, ["event_id"], 13)
+    assert _dealt_by(profiles.compare_recommenders(users, ratings.where("ts > rand()"), movies), ["user_id", "item_id"], 13)
+    assert _dealt_by(events.user_sessions(raw.where("item_id > rand()"), parts=13), ["user_id", "day"], 13)
