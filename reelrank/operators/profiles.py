@@ -36,21 +36,26 @@ def user_history(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFram
     )
 
 
+def _genres_and_last(ratings: DataFrame, movies: DataFrame, history_n: int, n: int) -> DataFrame:
+    """``top_genres`` with ``last``: position, rating and item of the last history row that has the genre."""
+    h = ranked_history(ratings, history_n)
+    # genres are cut once for every movie, not for every history row
+    cut = movies.select("item_id", F.posexplode(split_genres(F.col("genres"))).alias("seg_pos", "raw"))
+    seg = h.join(cut.select("item_id", "seg_pos", trim_ws(F.col("raw")).alias("genre")).where(F.col("genre") != ""), "item_id")
+    # the place as one number: numbers are counted by hashing, a struct would have every segment sorted
+    place = F.shiftleft(F.col("history_rank").cast("long"), 32) + F.col("seg_pos")
+    last = [F.max("history_rank").alias("last_rank"), *[F.max_by(c, "history_rank").alias(f"last_{c}") for c in ("rating", "item_id")]]
+    counts = seg.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("genre_count"), F.min(place).alias("first"), *last)
+    ranked = top_k(counts, ["user_id"], [F.col("genre_count").desc(), F.col("first").asc()], n, "genre_rank")
+    return ranked.select("user_id", F.col("genre_rank").cast("int"), "genre", "genre_count", F.struct("last_rank", "last_rating", "last_item_id").alias("last"))
+
+
 def top_genres(ratings: DataFrame, movies: DataFrame, history_n: int = 50, n: int = 3) -> DataFrame:
     """The ``n`` most frequent trimmed genres over each user's first ``history_n`` history rows.
 
     Ties go to the genre met first (history position, then segment position).
     """
-    h = ranked_history(ratings, history_n)
-    seg = h.join(movies.select("item_id", "genres"), "item_id").select(
-        "user_id", "history_rank", F.posexplode(split_genres(F.col("genres"))).alias("seg_pos", "raw")
-    )
-    seg = seg.withColumn("genre", trim_ws(F.col("raw"))).where(F.col("genre") != "")
-    # the place as one number: numbers are counted by hashing, a struct would have every segment sorted
-    place = F.shiftleft(F.col("history_rank").cast("long"), 32) + F.col("seg_pos")
-    counts = seg.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("genre_count"), F.min(place).alias("first"))
-    ranked = top_k(counts, ["user_id"], [F.col("genre_count").desc(), F.col("first").asc()], n, "genre_rank")
-    return ranked.select("user_id", F.col("genre_rank").cast("int"), "genre", "genre_count")
+    return _genres_and_last(ratings, movies, history_n, n).drop("last")
 
 
 def seed_genres(users: DataFrame, ratings: DataFrame, movies: DataFrame, n_items: int = 100, n: int = 5) -> DataFrame:
@@ -91,20 +96,24 @@ def top_rated_items(ratings: DataFrame, movies: DataFrame, k: int = 30) -> DataF
     )
 
 
-def _best_outside_history(tg: DataFrame, best_per_genre: DataFrame, history: DataFrame, movies: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best items of their genres' lists that are not in ``history``.
+def _best_outside_history(tg: DataFrame, best_per_genre: DataFrame, rated: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best items of their genres' lists that are not in their history.
 
     The listed items, a fixed number for every genre, are numbered from best to worst.  A user's lists and
-    history are then short arrays of numbers in one row, so no user-item pair is ever grouped or joined.
+    rated items are then short arrays in one row.  A listed item is in the history if its rating comes no later
+    in ``history_order`` than the ``last`` row with one of the user's genres, so ratings are not ranked again.
     """
     listed = best_per_genre.groupBy("item_id").agg(F.max("mean_rating").alias("mean_rating"))
     places = listed.withColumn("place", F.row_number().over(Window.orderBy(*mean_order())))
     numbers = places.select("item_id", "place")
     lists = best_per_genre.join(numbers, "item_id").groupBy("genre").agg(F.collect_list("place").alias("places"))
-    wanted = tg.join(lists, "genre").groupBy("user_id").agg(F.flatten(F.collect_list("places")).alias("wanted"))
-    seen = history.join(numbers, "item_id").groupBy("user_id").agg(F.collect_list("place").alias("seen"))
-    left = F.array_except("wanted", F.coalesce("seen", F.array().cast("array<int>")))
-    best = wanted.join(seen, "user_id", "left").select("user_id", F.posexplode(F.slice(F.sort_array(left), 1, k)).alias("before", "place"))
+    wanted = tg.join(lists, "genre").groupBy("user_id").agg(F.flatten(F.collect_list("places")).alias("wanted"), F.max("last").alias("last"))
+    known = rated.join(F.broadcast(numbers), "item_id").groupBy("user_id", "place").agg(F.max("rating").alias("rating"), F.max("item_id").alias("item_id"))
+    known = known.groupBy("user_id").agg(F.collect_list(F.struct("place", "rating", "item_id")).alias("known"))
+    last_rating, last_item = F.col("last.last_rating"), F.col("last.last_item_id")
+    seen = F.filter("known", lambda r: (r["rating"] > last_rating) | ((r["rating"] == last_rating) & (r["item_id"] <= last_item)))
+    left = F.array_except("wanted", F.coalesce(F.transform(seen, lambda r: r["place"]), F.array().cast("array<int>")))
+    best = wanted.join(known, "user_id", "left").select("user_id", F.posexplode(F.slice(F.sort_array(left), 1, k)).alias("before", "place"))
     return best.join(places.join(catalog_lookup(movies), "item_id", "left"), "place").select(
         "user_id", (F.col("before") + 1).alias("rank"), "item_id", "mean_rating", "title", "genres"
     )
@@ -154,14 +163,15 @@ def genre_candidates(
     per_genre = cat.select(
         "item_id", "mean_rating", F.explode(F.array_distinct(split_genres(F.col("genres_text")))).alias("genre")
     )
-    # dealt by user once, into parts of a bounded size, for both uses of the history
-    rated = clean_ratings(ratings).select("user_id", "item_id", "rating").repartition(parts_for(ratings), "user_id")
-    tg = top_genres(rated, movies, history_n).join(targets, "user_id", "left_semi").select("user_id", "genre")
+    # only the ratings of users to serve, dealt by user once, into parts of a bounded size, for both of their uses
+    rated = clean_ratings(ratings).select("user_id", "item_id", "rating").join(targets, "user_id", "left_semi")
+    rated = rated.repartition(parts_for(ratings), "user_id")
+    tg = _genres_and_last(rated, movies, history_n, 3).select("user_id", "genre", "last")
     if exclude_seen:
-        warm = _best_unrated(tg, per_genre, targets, ratings, movies, k, light_history)
+        warm = _best_unrated(tg.drop("last"), per_genre, targets, ratings, movies, k, light_history)
     else:
         best_per_genre = top_k(per_genre, ["genre"], mean_order(), k + history_n, "grank").drop("grank")
-        warm = _best_outside_history(tg, best_per_genre, ranked_history(rated, history_n), movies, k)
+        warm = _best_outside_history(tg, best_per_genre, rated, movies, k)
     raters = clean_ratings(ratings).select("user_id").distinct()
     cold = targets.join(raters, "user_id", "left_anti")
     fallback = attach_list(cold, top_rated_items(ratings, movies, k), k).select(

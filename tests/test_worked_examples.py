@@ -227,3 +227,15 @@ def test_large_tables_get_more_parts(spark, monkeypatch):
     assert _dealt_by(events.normalize_events(raw.where("item_id > rand()")).events, ["event_id"], 13)
     assert _dealt_by(profiles.compare_recommenders(users, ratings.where("ts > rand()"), movies), ["user_id", "item_id"], 13)
     assert _dealt_by(events.user_sessions(raw.where("item_id > rand()"), parts=13), ["user_id", "day"], 13)
+
+
+def test_genre_candidates_rank_only_ratings_of_users_to_serve_once(spark):
+    """Sorting every user's ratings is most of the work, however few users are served."""
+    movies = spark.createDataFrame([(i, f"M{i}", "Drama") for i in range(1, 9)], SCHEMAS["movies"])
+    rows = [(1, i, 5.0 if i % 2 else 3.0, i) for i in range(1, 7)] + [(1, 1, 5.0, 9), (2, 8, 4.0, 1), (3, 7, 1.0, 1)]
+    users, ratings = spark.createDataFrame([(1,)], "user_id long"), spark.createDataFrame(rows, SCHEMAS["ratings"])
+    got = profiles.genre_candidates(users, ratings, movies, history_n=5)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window \[row_number\(\) windowspecdefinition\(user_id#\d+L?, rating#", plan)) == 1
+    # rows 1, 1, 3, 5 and 2 are the history; 4 and 6 were rated the same as 2 but come later
+    assert [(r["rank"], r.item_id) for r in got.orderBy("rank").collect()] == [(1, 8), (2, 4), (3, 6), (4, 7)]
